@@ -70,3 +70,32 @@ def running_sum(df: DataFrame, partition_cols: list[str], order_col: str,
     return (local.join(carry, [*partition_cols, blk], "left")
             .withColumn(out_col, F.coalesce("_carry", F.lit(0)) + F.col("_local"))
             .drop(blk, "_carry", "_local"))
+
+
+def previous_row(df: DataFrame, key_cols: list[str], time_col: str, tie_col: str,
+                 carry_cols: list[str], bucket: str = "1 hour", prefix: str = "prev_") -> DataFrame:
+    """Add ``prefix + c`` for each of ``carry_cols``: the values of the row
+    before this one among rows with the same key, ordered by (time, tie).
+
+    Rows are windowed per (key, time bucket), so a key with very many rows is
+    spread over tasks; the first row of a bucket takes its predecessor from a
+    small table holding the last row of every (key, bucket).
+    """
+    from clickscope.functions.timecols import duration_micros, micros
+
+    blk = "_prev_bucket"
+    keyed = df.withColumn(blk, floor_div(micros(F.col(time_col)), duration_micros(bucket)))
+    order = [F.col(time_col), F.col(tie_col)]
+    within = Window.partitionBy(*key_cols, blk).orderBy(*order)
+    packed = F.struct(*[F.col(c).alias(c) for c in carry_cols])
+    local = keyed.withColumn("_prev", F.lag(packed).over(within))
+    lasts = keyed.groupBy(*key_cols, blk).agg(
+        F.max_by(packed, F.struct(*order)).alias("_last"))
+    handoff = lasts.select(
+        *key_cols, blk,
+        F.lag("_last").over(Window.partitionBy(*key_cols).orderBy(blk)).alias("_handoff"))
+    joined = local.join(handoff, [*key_cols, blk], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_handoff"))
+    return joined.select(
+        *[c for c in df.columns],
+        *[prev[c].alias(prefix + c) for c in carry_cols])

@@ -14,8 +14,12 @@ _EPOCH = datetime.date(1970, 1, 1)
 
 
 def _scalar(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
         return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, datetime.datetime):
         return v
     if isinstance(v, datetime.date):
@@ -43,8 +47,6 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
             out[col] = s.astype("object")
-        elif pd.api.types.is_float_dtype(s):
-            out[col] = s.round(6).astype("object")
         else:
             out[col] = s.map(_scalar)
     out = out.astype("object").where(out.notna(), None)
