@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# Every character up to U+0020: the set a JVM String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def strip_controls(col: Column) -> Column:
     """Trim every character up to U+0020 (spaces, tabs, control characters)
     from both ends, as a JVM ``String.trim`` does."""
-    return F.regexp_replace(col, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.trim(col, F.lit(CONTROL_AND_SPACE))
 
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:

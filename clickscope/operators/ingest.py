@@ -9,12 +9,13 @@ their raw text. Redelivered copies of a message are removed on the record id.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.functions.text import field, parse_integer, strip_controls
+from clickscope.functions.text import strip_controls
 
 BEHAVIOR_COLUMNS = ["msg_id", "user_id", "item_id", "category_id", "behavior",
                     "ts", "received_at"]
@@ -26,8 +27,109 @@ _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 
 
+# --- delimited records driven by a declared schema
+
+_INT_BOUNDS = {"tinyint": 127, "smallint": 32767, "int": 2147483647,
+               "bigint": 9223372036854775807}
+
+
+@dataclass(frozen=True)
+class FieldSpec:
+    """One positional field of a delimited line.
+
+    ``kind`` is ``"raw"`` (text kept exactly as given), ``"text"`` (trimmed of
+    characters up to U+0020) or an integer SQL type such as ``"bigint"`` or
+    ``"int"``: a base-10 integer, optionally signed, surrounded by nothing but
+    such characters, that fits the type and lies in ``[lo, hi]`` if given.
+    """
+    name: str
+    kind: str
+    lo: int | None = None
+    hi: int | None = None
+
+    @property
+    def is_integer(self) -> bool:
+        return self.kind not in ("raw", "text")
+
+    def bounds(self) -> tuple[int, int]:
+        top = _INT_BOUNDS[self.kind]
+        lo = -top - 1 if self.lo is None else max(self.lo, -top - 1)
+        hi = top if self.hi is None else min(self.hi, top)
+        return lo, hi
+
+    def safe_digits(self) -> int:
+        """Digits that any value may have and still lie within the bounds."""
+        lo, hi = self.bounds()
+        return max(len(str(min(-lo, hi))) - 1, 1)
+
+
+_PAD = r"[\x00-\x20]*"
+
+
+def delimited_pattern(fields: tuple[FieldSpec, ...], sep: str = ",",
+                      strict: bool = False) -> str:
+    """An anchored regex matching the leading ``fields`` of a line, with one
+    capture group per field; later fields are allowed and ignored. A
+    ``strict`` pattern admits only integers short enough to be in range."""
+    q = re.escape(sep)
+    parts = []
+    for spec in fields:
+        if not spec.is_integer:
+            parts.append(f"([^{q}]*)")
+        elif strict:
+            parts.append(f"{_PAD}([+-]?0*[0-9]{{1,{spec.safe_digits()}}}){_PAD}")
+        else:
+            parts.append(f"{_PAD}([+-]?[0-9]+){_PAD}")
+    return "^" + q.join(parts) + f"(?:{q}|$)"
+
+
+def parse_delimited(raw: DataFrame, fields: tuple[FieldSpec, ...],
+                    line_col: str = "line", sep: str = ",") -> DataFrame:
+    """Type the leading fields of ``line_col`` by ``fields`` and add ``accepted``.
+
+    One anchored regex reads only the leading fields, so long trailing junk is
+    never scanned. Catalyst pushes a filter on ``accepted`` into the scan and
+    inlines it there, so acceptance is decided by a single strict regex for
+    almost every line; only lines it rejects are checked field by field for
+    long but in-range integers.
+    """
+    line = F.col(line_col)
+    pattern = delimited_pattern(fields, sep)
+    strict = delimited_pattern(fields, sep, strict=True)
+    typed, checks = [], []
+    for i, spec in enumerate(fields, start=1):
+        text = F.regexp_extract(line, pattern, i)
+        if spec.is_integer:
+            lo, hi = spec.bounds()
+            value = text.try_cast(spec.kind)
+            checks.append(value.between(lo, hi))
+        typed.append((spec, text))
+    loose_ok = line.rlike(pattern)
+    for check in checks:
+        loose_ok = loose_ok & check
+    accepted = F.coalesce(line.rlike(strict) | loose_ok, F.lit(False))
+    cols = []
+    for spec, text in typed:
+        # Text fields of rejected lines are empty; they are never used.
+        if spec.kind == "raw":
+            value = text
+        elif spec.kind == "text":
+            value = strip_controls(text)
+        else:
+            lo, hi = spec.bounds()
+            cast = text.try_cast(spec.kind)
+            value = F.when(cast.between(lo, hi), cast)
+        cols.append(value.alias(spec.name))
+    return raw.select("*", *cols, accepted.alias("accepted"))
+
+
 # --- behaviour messages: user_id,item_id,category_id,behavior,epoch_seconds
 
+BEHAVIOR_FIELDS = (FieldSpec("user_id", "bigint"), FieldSpec("item_id", "bigint"),
+                   FieldSpec("category_id", "int"), FieldSpec("behavior", "text"),
+                   FieldSpec("_seconds", "bigint", _MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS))
+
+
 def parse_behavior(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add user_id, item_id, category_id, behavior, ts and ``accepted``.
 
@@ -36,21 +138,10 @@ def parse_behavior(raw: DataFrame, value_col: str = "value") -> DataFrame:
     field 3 a base-10 INT; field 4 is any text (case kept). Extra fields are
     ignored. Field 5 is whole epoch seconds.
     """
-    parts = F.split(F.col(value_col), ",", -1)
-    seconds = parse_integer(strip_controls(field(parts, 5)))
-    seconds = F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
-    parsed = raw.select(
-        "*",
-        parse_integer(strip_controls(field(parts, 1))).alias("user_id"),
-        parse_integer(strip_controls(field(parts, 2))).alias("item_id"),
-        parse_integer(strip_controls(field(parts, 3)), "int").alias("category_id"),
-        strip_controls(field(parts, 4)).alias("behavior"),
-        F.timestamp_seconds(seconds).alias("ts"),
-    )
-    ok = (F.size(parts) >= 5) & F.col("user_id").isNotNull() & \
-        F.col("item_id").isNotNull() & F.col("category_id").isNotNull() & \
-        F.col("behavior").isNotNull() & F.col("ts").isNotNull()
-    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    parsed = parse_delimited(raw, BEHAVIOR_FIELDS, value_col)
+    seconds = F.col("_seconds")
+    ts = F.timestamp_seconds(F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds))
+    return parsed.withColumn("ts", ts).drop("_seconds")
 
 
 def behavior_records(raw: DataFrame, where: Column | None = None,
@@ -79,32 +170,35 @@ def behavior_quarantine(raw: DataFrame) -> DataFrame:
 # --- access-log lines: ip user - d/M/yyyy:H:m:s zone METHOD url
 
 # Token 4 must be day/month/year:hour:minute:second with a numeric month.
-ACCESS_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 ACCESS_TIME_FORMAT = "d/M/yyyy:H:m:s VV"
 
 
+ACCESS_LINE_PATTERN = (r"^([^ ]*) ([^ ]*) [^ ]* "
+                       r"([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
+                       r" [^ ]* ([^ ]*) ([^ ]*)(?: |$)")
+
+
 def parse_access(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ip, user_id, ts, method, url and ``accepted`` to access-log rows.
 
     Lines are split at every single space (two spaces give an empty token). A
     line is accepted with at least seven tokens whose fourth is a real UTC
     date and time; tokens 1, 2, 6 and 7 (trimmed) are ip, user, method, url.
+    One anchored regex finds the seven leading tokens.
     """
-    tokens = F.split(F.col(line_col), " ", -1)
-    stamp = field(tokens, 4)
-    ts = F.when(stamp.rlike(ACCESS_TIME_PATTERN),
-                F.try_to_timestamp(F.concat(stamp, F.lit(" UTC")),
-                                   F.lit(ACCESS_TIME_FORMAT)))
+    def token(i: int):
+        return F.regexp_extract(F.col(line_col), ACCESS_LINE_PATTERN, i)
+
+    ts = F.try_to_timestamp(F.concat(token(3), F.lit(" UTC")), F.lit(ACCESS_TIME_FORMAT))
     parsed = raw.select(
         "*",
-        strip_controls(field(tokens, 1)).alias("ip"),
-        strip_controls(field(tokens, 2)).alias("user_id"),
+        strip_controls(token(1)).alias("ip"),
+        strip_controls(token(2)).alias("user_id"),
         ts.alias("ts"),
-        strip_controls(field(tokens, 6)).alias("method"),
-        strip_controls(field(tokens, 7)).alias("url"),
+        strip_controls(token(4)).alias("method"),
+        strip_controls(token(5)).alias("url"),
     )
-    ok = (F.size(tokens) >= 7) & F.col("ts").isNotNull()
-    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    return parsed.withColumn("accepted", F.coalesce(F.col("ts").isNotNull(), F.lit(False)))
 
 
 def access_requests(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -117,43 +211,7 @@ def access_quarantine(raw: DataFrame) -> DataFrame:
     return parse_access(raw).where(~F.col("accepted")).select("log_id", "line")
 
 
-# --- delimited records driven by a declared schema
-
-@dataclass(frozen=True)
-class FieldSpec:
-    """One positional field of a delimited line.
-
-    ``sql_type`` is ``"string"`` (kept exactly as given) or an integer type
-    (validated as base-10 after trimming surrounding spaces).
-    """
-    name: str
-    sql_type: str
-
-
-MEMBER_FIELDS = (FieldSpec("id", "int"), FieldSpec("name", "string"),
-                 FieldSpec("age", "int"))
-
-
-def parse_delimited(raw: DataFrame, fields: tuple[FieldSpec, ...],
-                    line_col: str = "line", sep: str = ",") -> DataFrame:
-    """Split ``line_col`` on ``sep`` and type the leading fields by ``fields``.
-
-    Accepted lines have at least ``len(fields)`` parts and every integer field
-    parses; extra parts are ignored. Adds the typed columns and ``accepted``.
-    """
-    parts = F.split(F.col(line_col), sep if len(sep) == 1 and sep not in r"\^$.|?*+()[]{}"
-                    else "\\" + sep, -1)
-    cols = []
-    ok = F.size(parts) >= len(fields)
-    for i, spec in enumerate(fields, start=1):
-        part = field(parts, i)
-        if spec.sql_type == "string":
-            value = part
-        else:
-            value = parse_integer(strip_controls(part), spec.sql_type)
-            ok = ok & value.isNotNull()
-        cols.append(value.alias(spec.name))
-    return raw.select("*", *cols).withColumn("accepted", F.coalesce(ok, F.lit(False)))
+MEMBER_FIELDS = (FieldSpec("id", "int"), FieldSpec("name", "raw"), FieldSpec("age", "int"))
 
 
 def member_records(raw: DataFrame) -> DataFrame:
