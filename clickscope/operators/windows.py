@@ -2,10 +2,23 @@
 
 Windows are half-open ``[start, end)``, aligned to the epoch and named by
 their end. A sliding window of ``size`` with step ``slide`` holds
-``size / slide`` consecutive panes of length ``slide``. Counting per pane
-first and only then spreading each pane's count over its windows moves the
-fan-out (12 windows per row for hours sliding by 5 minutes, 120 for 10 minutes
-sliding by 5 seconds) from the raw rows to the much smaller pane aggregate.
+``size / slide`` consecutive panes of length ``slide``; a row lands in 12
+windows for hours sliding by 5 minutes and in 120 for 10 minutes sliding by
+5 seconds. Expanding every row into its windows and aggregating the copies
+costs a large hash aggregation, so counting goes another way:
+
+1. rows are counted per (key, pane) with a partial aggregate before the
+   shuffle, which also collapses very popular keys;
+2. a pane group of ``n`` rows raises its key's window count by ``n`` from the
+   first window it counts in and lowers it again after the last, so a running
+   sum of these steps, ordered by window, gives each key's count as a series
+   of constant runs;
+3. each run with a positive count is expanded into its windows, which are
+   exactly the output rows.
+
+A key's step table has at most two rows per pane of the time range, however
+many rows the key has, so ordering it per key stays small even for a key that
+holds a large share of the data.
 
 A lateness rule is given as ``not_before``: a column holding, per row, a time
 that a window's end must exceed for the row to count in that window (null
@@ -15,7 +28,7 @@ moves the first window the row counts in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.timecols import duration_micros, floor_div, from_micros, micros
@@ -40,12 +53,21 @@ def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide
     staged = df.select(*keys, pane.alias("_pane"), first.alias("_first"))
     staged = staged.where(F.col("_first") <= F.col("_pane") + panes_per_window)
     per_pane = staged.groupBy(*keys, "_pane", "_first").agg(F.count(F.lit(1)).alias("_n"))
-    spread = per_pane.select(
-        *keys, "_n",
-        F.explode(F.sequence(F.col("_first"), F.col("_pane") + panes_per_window)).alias("_end"))
-    return (spread.groupBy("_end", *keys).agg(F.sum("_n").alias(count_col))
-            .select(from_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
-                    *keys, count_col))
+    steps = per_pane.select(*keys, F.explode(F.array(
+        F.struct(F.col("_first").alias("at"), F.col("_n").alias("by")),
+        F.struct((F.col("_pane") + panes_per_window + 1).alias("at"),
+                 (-F.col("_n")).alias("by")))).alias("_step"))
+    merged = steps.groupBy(*keys, F.col("_step.at").alias("_at")).agg(
+        F.sum("_step.by").alias("_by"))
+    by_window = Window.partitionBy(*keys).orderBy("_at")
+    runs = merged.select(
+        *keys, "_at",
+        F.sum("_by").over(by_window.rowsBetween(Window.unboundedPreceding, 0)).alias("_level"),
+        F.lead("_at").over(by_window).alias("_until"))
+    expanded = runs.where(F.col("_level") > 0).select(
+        F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_end"), *keys, "_level")
+    return expanded.select(from_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
+                           *keys, F.col("_level").cast("bigint").alias(count_col))
 
 
 def with_window_end(df: DataFrame, ts_col: str, size: str, out_col: str = "window_end") -> DataFrame:
