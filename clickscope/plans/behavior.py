@@ -250,3 +250,14 @@ def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {"pv": "viewers", "cart": "carters", "fav": "favers", "buy": "buyers"}
     return per_user.groupBy("day", "item_id").agg(
         *[F.sum(f"_{b}").cast("bigint").alias(names[b]) for b in BEHAVIORS])
+
+
+def daily_visitors_via_hourly_sketches(spark: SparkSession, data_dir: str,
+                                       summaries_path: str | None = None,
+                                       lg_config_k: int = 14) -> DataFrame:
+    """Store hourly viewer summaries, then estimate daily visitors from them."""
+    from clickscope.session import scratch_path
+
+    summaries_path = summaries_path or scratch_path(spark, "hourly-viewer-sketches")
+    store_hourly_sketches(spark, data_dir, summaries_path, lg_config_k)
+    return daily_visitors_from_sketches(spark, summaries_path)
