@@ -132,3 +132,38 @@ def brushing_suspects(spark: SparkSession, data_dir: str, min_paid_orders: int =
     return (joined.where(mostly_fast | no_browsing)
             .select("user_id", "day", "orders", "paid_orders", "fast_payments",
                     "page_views", "purchases", reason.alias("reason")))
+
+
+def kept_in_arrival_order(events: DataFrame, order_col: str, time_col: str,
+                          disorder: str) -> DataFrame:
+    """Events not ignored by the disorder rule: an event is ignored when an
+    earlier-arriving event (smaller ``order_col``) is more than ``disorder``
+    newer than it."""
+    from clickscope.operators.ordering import prior_max
+
+    scanned = prior_max(events, order_col, time_col, "_prior")
+    late = (micros(F.col("_prior")) - micros(F.col(time_col))) > duration_micros(disorder)
+    return scanned.where(F.col("_prior").isNull() | ~late).drop("_prior")
+
+
+def login_alerts_batch(spark: SparkSession, data_dir: str, disorder: str = "5 seconds",
+                       max_gap: str = "2 seconds") -> DataFrame:
+    """The final alerts of the login stream, computed over the whole table."""
+    use_utc(spark)
+    logins = load_table(spark, data_dir, "login_log")
+    kept = kept_in_arrival_order(logins, "login_id", "event_time", disorder)
+    return quick_failure_pairs(login_attempts(kept), max_gap)
+
+
+def order_alerts_batch(spark: SparkSession, data_dir: str, disorder: str = "5 seconds",
+                       timeout: str = "15 minutes") -> DataFrame:
+    """The final alerts of the order-timeout stream over the whole table."""
+    use_utc(spark)
+    orders = load_table(spark, data_dir, "order_log")
+    newest = orders.agg(F.max("event_time")).first()[0]
+    kept = kept_in_arrival_order(orders, "event_id", "event_time", disorder)
+    states = order_states(kept, timeout)
+    due = (micros(F.col("created_at")) + duration_micros(timeout) + duration_micros(disorder)
+           <= micros(F.lit(newest).cast("timestamp")))
+    return (states.where((F.col("status") == "timeout") & due)
+            .select("order_id", "user_id", "created_at"))
