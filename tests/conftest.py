@@ -37,6 +37,12 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def dataset(request) -> str:
+    """The regular sf0.01 tables and the small odd copy with nulls and repeats."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), duckdb_result(sf001, sql))
+def test_matches_reference_sql(spark, dataset, job, sql):
+    assert_same_rows(job(spark, dataset), duckdb_result(dataset, sql))
