@@ -17,6 +17,31 @@ from pyspark.sql import functions as F
 from clickscope.functions.timecols import floor_div
 
 DEFAULT_BLOCK = 1 << 16
+SUPER_BLOCK = 1 << 12
+
+
+def block_carry(totals: DataFrame, blk: str, value_col: str, out_col: str,
+                fanout: int = SUPER_BLOCK) -> DataFrame:
+    """Per block, the max of ``value_col`` over all smaller blocks.
+
+    Two levels keep every step parallel: blocks are grouped into super-blocks
+    of ``fanout`` consecutive blocks, each super-block takes a running max of
+    its own blocks, and only the table of super-block maxima (one row per
+    ``fanout`` blocks) is scanned in order as a whole.
+    """
+    sup = "_super_block"
+    grouped = totals.withColumn(sup, floor_div(F.col(blk), fanout))
+    inner = grouped.select(
+        sup, blk,
+        F.max(value_col).over(Window.partitionBy(sup).orderBy(blk)
+                              .rowsBetween(Window.unboundedPreceding, -1)).alias("_inner"))
+    supers = grouped.groupBy(sup).agg(F.max(value_col).alias("_super_max"))
+    outer = supers.select(
+        sup,
+        F.max("_super_max").over(Window.orderBy(sup).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_outer"))
+    return (inner.join(outer, sup, "left")
+            .select(blk, F.greatest("_inner", "_outer").alias(out_col)))
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
@@ -34,13 +59,11 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
     within = Window.partitionBy(blk).orderBy(F.col(order_col)).rangeBetween(
         Window.unboundedPreceding, -1)
     local = keyed.withColumn("_local", F.max(value_col).over(within))
-    # Block totals come from the same partitioned rows, so the shuffle is shared.
-    totals = local.groupBy(blk).agg(F.max(value_col).alias("_block_max"))
-    carry = totals.select(
-        blk,
-        F.max("_block_max").over(
-            Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_carry"))
+    # Block totals are taken from the windowed rows (the newest earlier value
+    # and the row's own), so both branches share one shuffle and one scan.
+    totals = local.groupBy(blk).agg(
+        F.greatest(F.max("_local"), F.max(value_col)).alias("_block_max"))
+    carry = block_carry(totals, blk, "_block_max", "_carry")
     joined = local.join(carry, blk, "left")
     if distinct:
         joined = joined.dropDuplicates([blk, order_col])

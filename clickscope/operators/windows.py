@@ -57,8 +57,10 @@ def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide
         F.struct(F.col("_first").alias("at"), F.col("_n").alias("by")),
         F.struct((F.col("_pane") + panes_per_window + 1).alias("at"),
                  (-F.col("_n")).alias("by")))).alias("_step"))
-    merged = steps.groupBy(*keys, F.col("_step.at").alias("_at")).agg(
-        F.sum("_step.by").alias("_by"))
+    # One shuffle by key serves both the step merge and the running sum; a
+    # key has at most two steps per pane, however many rows it has.
+    merged = (steps.select(*keys, F.col("_step.at").alias("_at"), F.col("_step.by").alias("_by"))
+              .repartition(*keys).groupBy(*keys, "_at").agg(F.sum("_by").alias("_by")))
     by_window = Window.partitionBy(*keys).orderBy("_at")
     runs = merged.select(
         *keys, "_at",

@@ -93,7 +93,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                               load_table(spark, data_dir, "pay_receipts"))
 
 
-def brushing_suspects(spark: SparkSession, data_dir: str, min_paid_orders: int = 3,
+def brushing_suspects(spark: SparkSession, data_dir: str, min_paid_orders: int = 2,
                       fast_payment: str = "30 seconds", max_views_per_order: float = 1.0,
                       timeout: str = "15 minutes") -> DataFrame:
     """Users and days whose paid orders look placed only to inflate sales.
