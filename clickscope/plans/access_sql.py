@@ -81,3 +81,13 @@ SELECT to_timestamp(end_s) AS window_end, rank, ip, requests FROM (
   SELECT *, row_number() OVER (PARTITION BY end_s ORDER BY requests DESC, ip COLLATE "binary")::INTEGER AS rank
   FROM counts) WHERE rank <= 10
 """
+
+PAGE_LEADERBOARD_TEXT = HOT_PAGES.replace(
+    "SELECT to_timestamp(end_s) AS window_end, rank, url, view_count FROM (",
+    ", ranked AS (SELECT end_s, rank, url, view_count FROM (", 1) + """)
+SELECT to_timestamp(end_s) AS window_end,
+       'Time: ' || strftime(to_timestamp(end_s) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No.' || rank || ': URL=' || url || ' views=' || view_count, chr(10) ORDER BY rank)
+       || chr(10) || repeat('=', 54) AS board
+FROM ranked GROUP BY end_s
+"""

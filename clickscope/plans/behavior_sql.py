@@ -189,3 +189,32 @@ SELECT CAST(to_timestamp(secs) AT TIME ZONE 'UTC' AS DATE) AS day, item_id,
        count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
 FROM accepted WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY 1, 2
 """
+
+ITEM_LEADERBOARD_TEXT = HOT_ITEMS_FROM_FILE.replace(
+    "SELECT to_timestamp(end_s) AS window_end, rank, item_id, view_count FROM (",
+    ", ranked AS (SELECT end_s, rank, item_id, view_count FROM (", 1) + """)
+SELECT to_timestamp(end_s) AS window_end,
+       'Time: ' || strftime(to_timestamp(end_s) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No.' || rank || ': item=' || item_id || ' views=' || view_count, chr(10) ORDER BY rank)
+       || chr(10) || repeat('=', 40) AS board
+FROM ranked GROUP BY end_s
+"""
+
+# Boards of the streaming job: the same ranking, for windows whose end some
+# accepted record has reached.
+HOT_ITEMS_CLOSED_WINDOWS = HOT_ITEMS_FROM_FILE.replace(
+    "FROM counts) WHERE rank <= 3",
+    "FROM counts) WHERE rank <= 3 AND end_s <= (SELECT max(secs) FROM accepted)")
+
+HOURLY_VIEWS_TEXT_EXPORT = PAGE_VIEWS_HOURLY.replace(
+    "SELECT to_timestamp(end_s) AS window_end, count(*) AS pv_count",
+    "SELECT strftime(to_timestamp(end_s) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || ',' || count(*) AS line")
+
+LABELLED_RESULT_OUTPUT = PAGE_VIEWS_HOURLY.replace(
+    "SELECT to_timestamp(end_s) AS window_end, count(*) AS pv_count",
+    "SELECT 'pv count' AS label, to_timestamp(end_s) AS window_end, count(*) AS pv_count")
+
+BEHAVIOR_TOPIC_LOADER = """
+SELECT value FROM (SELECT DISTINCT ON (msg_id) msg_id, value FROM behavior_log
+                   WHERE value IS NOT NULL ORDER BY msg_id)
+"""

@@ -22,3 +22,12 @@ SELECT day, rank, word, word_count FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY word_count DESC, word COLLATE "binary")::INTEGER AS rank
   FROM counts) WHERE rank <= 20
 """
+
+RECORD_COUNT_WHILE_WRITING = "SELECT count(line) AS records_written FROM search_lines"
+
+LINE_STREAM_TO_TOPIC = "SELECT line AS value FROM search_lines WHERE line IS NOT NULL"
+
+TIME_BUCKETED_LINE_SINK = """
+SELECT strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d--%H%M') AS bucket, line
+FROM search_lines WHERE line IS NOT NULL
+"""
