@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 from clickscope.functions.timecols import duration_micros, floor_div, from_micros, micros
 
 
-def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str,
-                   count_col: str = "view_count", not_before: Column | None = None) -> DataFrame:
-    """Rows per (window_end, *keys) over sliding windows; no row for empty windows.
+def count_runs(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str,
+               not_before: Column | None = None) -> tuple[DataFrame, int]:
+    """Per key, constant runs of its sliding-window count.
 
-    Output columns: window_end, *keys, ``count_col`` (BIGINT).
+    Returns (runs, slide_us). A run row (*keys, _at, _until, _level) says the
+    key's count is ``_level`` in the windows with end index ``_at`` up to
+    ``_until - 1`` (window end = index * slide). Only positive runs are kept.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
@@ -66,12 +68,71 @@ def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide
         *keys, "_at",
         F.sum("_by").over(by_window.rowsBetween(Window.unboundedPreceding, 0)).alias("_level"),
         F.lead("_at").over(by_window).alias("_until"))
-    expanded = runs.where(F.col("_level") > 0).select(
+    return runs.where(F.col("_level") > 0), slide_us
+
+
+def _expand(runs: DataFrame, keys: list[str], slide_us: int, count_col: str) -> DataFrame:
+    expanded = runs.select(
         F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_end"), *keys, "_level")
     return expanded.select(from_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
                            *keys, F.col("_level").cast("bigint").alias(count_col))
 
 
+def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str,
+                   count_col: str = "view_count", not_before: Column | None = None) -> DataFrame:
+    """Rows per (window_end, *keys) over sliding windows; no row for empty windows.
+
+    Output columns: window_end, *keys, ``count_col`` (BIGINT).
+    """
+    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before)
+    return _expand(runs, keys, slide_us, count_col)
+
+
+def sliding_top_n(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str, n: int,
+                  count_col: str = "view_count", not_before: Column | None = None,
+                  block_windows: int | None = None, group_cols: list[str] | None = None
+                  ) -> DataFrame:
+    """The n keys with the highest counts in every sliding window (and group),
+    ties broken by the ranked keys ascending:
+    window_end, *group_cols, rank, *ranked keys, ``count_col``.
+
+    ``keys`` holds every counted key; ``group_cols`` (a subset) are ranked
+    within separately, e.g. items within their category.
+
+    Before runs are expanded into windows they are cut at blocks of
+    ``block_windows`` consecutive windows. In each block, a key present in
+    every window has at least its lowest level there in each of them, so the
+    n-th largest such lowest level bounds every window's top n from below;
+    pieces of runs below that bound cannot rank and are dropped unexpanded.
+    Only the candidates are expanded and ranked.
+    """
+    from clickscope.operators.ranking import top_n
+
+    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before)
+    width = block_windows or max(duration_micros(size) // duration_micros(slide), 1)
+    first_block, last_block = floor_div(F.col("_at"), width), floor_div(F.col("_until") - 1, width)
+    pieces = runs.select(*keys, "_at", "_until", "_level",
+                         F.explode(F.sequence(first_block, last_block)).alias("_blk"))
+    pieces = pieces.select(
+        *keys, "_blk", "_level",
+        F.greatest(F.col("_at"), F.col("_blk") * width).alias("_at"),
+        F.least(F.col("_until"), (F.col("_blk") + 1) * width).alias("_until"))
+    groups = list(group_cols or [])
+    ranked_keys = [k for k in keys if k not in groups]
+    presence = pieces.groupBy(*keys, "_blk").agg(
+        F.sum(F.col("_until") - F.col("_at")).alias("_covered"), F.min("_level").alias("_floor"))
+    full = presence.where(F.col("_covered") == width)
+    bound = (top_n(full, ["_blk", *groups], [F.desc("_floor")], n, "_pos")
+             .where(F.col("_pos") == n).select("_blk", *groups, F.col("_floor").alias("_bound")))
+    candidates = (pieces.join(bound, ["_blk", *groups], "left")
+                  .where(F.col("_bound").isNull() | (F.col("_level") >= F.col("_bound")))
+                  .drop("_bound", "_blk"))
+    counts = _expand(candidates, keys, slide_us, count_col)
+    order = [F.desc(count_col), *[F.asc(k) for k in ranked_keys]]
+    ranked = top_n(counts, ["window_end", *groups], order, n)
+    return ranked.select("window_end", *groups, "rank", *ranked_keys, count_col)
+
+
 def with_window_end(df: DataFrame, ts_col: str, size: str, out_col: str = "window_end") -> DataFrame:
     """Add the end of the epoch-aligned tumbling window of ``size`` holding each row."""
     size_us = duration_micros(size)

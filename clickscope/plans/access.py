@@ -15,7 +15,7 @@ from clickscope.operators.ingest import access_quarantine, access_requests
 from clickscope.operators.lateness import classify_windows
 from clickscope.operators.ordering import DEFAULT_BLOCK, prior_max
 from clickscope.operators.ranking import leaderboard_text, top_n
-from clickscope.operators.windows import sliding_counts, with_window_end
+from clickscope.operators.windows import sliding_counts, sliding_top_n, with_window_end
 from clickscope.session import use_utc
 from clickscope.sources.tables import load_table
 
@@ -54,9 +54,8 @@ def url_window_counts(spark: SparkSession, data_dir: str, size: str = PAGE_WINDO
 
 def hot_pages_all_rows(spark: SparkSession, data_dir: str, n: int = PAGE_TOP) -> DataFrame:
     """Top n URLs per sliding window counting every request."""
-    ranked = top_n(url_window_counts(spark, data_dir), ["window_end"],
-                   [F.desc("view_count"), F.asc("url")], n)
-    return ranked.select("window_end", "rank", "url", "view_count")
+    rows = access_requests(access_log(spark, data_dir), ["url", "ts"])
+    return sliding_top_n(rows, ["url"], "ts", PAGE_WINDOW, PAGE_SLIDE, n)
 
 
 def hot_pages(spark: SparkSession, data_dir: str, n: int = PAGE_TOP, size: str = PAGE_WINDOW,
@@ -67,9 +66,7 @@ def hot_pages(spark: SparkSession, data_dir: str, n: int = PAGE_TOP, size: str =
     rows = ordered_requests(spark, data_dir, ["url"])
     horizon = duration_micros(disorder) + duration_micros(lateness)
     not_before = F.col("prior_max_ts") - F.expr(f"INTERVAL {horizon} MICROSECONDS")
-    counts = sliding_counts(rows, ["url"], "ts", size, slide, not_before=not_before)
-    ranked = top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("url")], n)
-    return ranked.select("window_end", "rank", "url", "view_count")
+    return sliding_top_n(rows, ["url"], "ts", size, slide, n, not_before=not_before)
 
 
 def page_leaderboards(spark: SparkSession, data_dir: str, n: int = PAGE_TOP,

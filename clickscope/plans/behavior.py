@@ -19,9 +19,9 @@ from clickscope.operators import visitors
 from clickscope.operators.ingest import (behavior_quarantine, behavior_records,
                                          parse_behavior)
 from clickscope.operators.ordering import DEFAULT_BLOCK, prior_max
-from clickscope.operators.ranking import leaderboard_text, top_n
+from clickscope.operators.ranking import leaderboard_text
 from clickscope.operators.windows import (counted_in_tumbling, sliding_counts,
-                                          with_window_end)
+                                          sliding_top_n, with_window_end)
 from clickscope.session import use_utc
 from clickscope.sources.tables import load_table
 
@@ -82,10 +82,8 @@ def hot_items(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
               size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items per sliding window under the zero-disorder rule."""
     views = ordered_page_views(behavior_log(spark, data_dir), ["item_id", "ts"])
-    counts = sliding_counts(views, ["item_id"], "ts", size, slide,
-                            not_before=F.col("prior_max_ts"))
-    ranked = top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select("window_end", "rank", "item_id", "view_count")
+    return sliding_top_n(views, ["item_id"], "ts", size, slide, n,
+                         not_before=F.col("prior_max_ts"))
 
 
 def item_window_counts(spark: SparkSession, data_dir: str, size: str = ITEM_WINDOW,
@@ -98,19 +96,16 @@ def item_window_counts(spark: SparkSession, data_dir: str, size: str = ITEM_WIND
 def hot_items_all_views(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
                         size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items per sliding window recomputed over all stored views."""
-    counts = item_window_counts(spark, data_dir, size, slide)
-    ranked = top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select("window_end", "rank", "item_id", "view_count")
+    views = page_views(behavior_log(spark, data_dir), ["item_id", "ts"])
+    return sliding_top_n(views, ["item_id"], "ts", size, slide, n)
 
 
 def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
                            size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items within each category per sliding window, all views."""
     views = page_views(behavior_log(spark, data_dir), ["item_id", "category_id", "ts"])
-    counts = sliding_counts(views, ["category_id", "item_id"], "ts", size, slide)
-    ranked = top_n(counts, ["window_end", "category_id"],
-                   [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select("window_end", "category_id", "rank", "item_id", "view_count")
+    return sliding_top_n(views, ["category_id", "item_id"], "ts", size, slide, n,
+                         group_cols=["category_id"])
 
 
 def item_leaderboards(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,

@@ -18,7 +18,7 @@ from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, S
 
 from clickscope.functions.timecols import duration_micros, micros
 from clickscope.operators.ordering import prior_max
-from clickscope.plans.monitoring import login_attempts, order_states
+from clickscope.plans.monitoring import login_attempts
 from clickscope.streaming.batches import read_batch, read_table, write_batch
 
 CLOCK_SCHEMA = StructType([StructField("newest", TimestampType())])
