@@ -3,7 +3,7 @@
 Raw behaviour messages, access-log lines and business event tables become
 typed DataFrames; sliding and tumbling event-time windows rank the hottest
 items and pages, count page views and visitors (exact, bitmap, sketch and
-running), apply the lateness rules of the original streaming jobs, and deliver
+running), apply event-time lateness rules (zero or bounded disorder), and deliver
 results to files, message topics and relational tables. Everything is expressed
 with the DataFrame and Structured Streaming APIs so Catalyst plans the work.
 """

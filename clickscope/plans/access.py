@@ -1,7 +1,7 @@
 """Analytics over the raw web-server request log ``access_log``.
 
 Hot pages ranks URLs over 10-minute windows sliding every 5 seconds, with the
-original job's watermark of 1 s disorder plus 60 s allowed lateness: reading
+watermark of 1 s disorder plus 60 s allowed lateness: reading
 in log_id order, a request still counts in a window while the newest earlier
 event time is before the window end plus 61 s.
 """

@@ -1,7 +1,7 @@
 """Analytics over the raw behaviour-message table ``behavior_log``.
 
 Page views are accepted records whose behaviour is exactly ``pv``, one per
-msg_id. The original jobs stamp event time with zero tolerance for disorder:
+msg_id. Live page-view counting stamps event time with zero tolerance for disorder:
 reading in msg_id order, a view is dropped from a window once any earlier
 record (any behaviour) has an event time at or after that window's end. That
 rule is reproduced with a block-distributed prior maximum over msg_id; jobs

@@ -36,7 +36,7 @@ def stream_topic(spark: SparkSession, servers: str, topic: str,
     """Messages of a topic with their coordinates and the value as text.
 
     Columns: topic_partition, msg_offset, received_at, value. The start
-    position defaults to the latest offset, as the original hot-items job does;
+    position defaults to the latest offset, so a new job starts with new messages;
     pass ``"earliest"`` to replay the topic.
     """
     reader = (spark.readStream.format("kafka")
