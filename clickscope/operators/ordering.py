@@ -96,7 +96,7 @@ def running_sum(df: DataFrame, partition_cols: list[str], order_col: str,
 
 
 def previous_row(df: DataFrame, key_cols: list[str], time_col: str, tie_col: str,
-                 carry_cols: list[str], bucket: str = "1 hour", prefix: str = "prev_") -> DataFrame:
+                 carry_cols: list[str], bucket: str = "10 minutes", prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``carry_cols``: the values of the row
     before this one among rows with the same key, ordered by (time, tie).
 

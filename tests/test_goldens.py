@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -159,3 +160,55 @@ def test_hot_pages_lateness(spark, tmp_path):
     # end <= 39 (35: 1).
     assert classes[1] == (120, 0, 0)
     assert classes[3] == (107, 12, 1)
+
+
+def test_previous_row_across_buckets_matches_shift(spark):
+    import random
+
+    from clickscope.operators.ordering import previous_row
+
+    rng = random.Random(3)
+    t = dt.datetime(2024, 3, 4)
+    rows = [(i, rng.choice([1, 2, 3]), t + dt.timedelta(milliseconds=rng.randrange(20_000)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "login_id bigint, user_id bigint, event_time timestamp")
+    got = {r.login_id: r.prev_login_id
+           for r in previous_row(df, ["user_id"], "event_time", "login_id", ["login_id"],
+                                 bucket="1 second").collect()}
+    frame = pd.DataFrame(rows, columns=["login_id", "user_id", "event_time"]).sort_values(
+        ["user_id", "event_time", "login_id"])
+    frame["prev"] = frame.groupby("user_id").login_id.shift()
+    expected = {r.login_id: (None if pd.isna(r.prev) else int(r.prev)) for r in frame.itertuples()}
+    assert got == expected
+
+
+def test_prior_max_across_blocks_matches_running_max(spark):
+    from clickscope.operators.ordering import prior_max
+
+    rows = [(i, (i * 7919) % 1000) for i in range(500)] + [(10, 999)]  # id 10 appears twice
+    df = spark.createDataFrame(rows, "id bigint, v bigint")
+    got = {(r.id, r.v): r.m for r in prior_max(df, "id", "v", "m", block=16).collect()}
+    for (i, v), m in got.items():
+        earlier = [w for j, w in rows if j < i]
+        assert m == (max(earlier) if earlier else None)
+
+
+def test_block_carry_two_levels(spark):
+    from clickscope.operators.ordering import block_carry
+
+    maxima = [(b, (b * 37) % 101) for b in range(0, 60, 2)]  # blocks with gaps
+    totals = spark.createDataFrame(maxima, "blk bigint, top bigint")
+    got = {r.blk: r.carry for r in block_carry(totals, "blk", "top", "carry", fanout=4).collect()}
+    for b, _ in maxima:
+        earlier = [m for c, m in maxima if c < b]
+        assert got[b] == (max(earlier) if earlier else None)
+
+
+def test_running_sum_across_blocks(spark):
+    from clickscope.operators.ordering import running_sum
+
+    rows = [(g, i, (i % 3) + 1) for g in ("a", "b") for i in range(0, 200, 3)]
+    df = spark.createDataFrame(rows, "g string, id bigint, v bigint")
+    got = {(r.g, r.id): r.total for r in running_sum(df, ["g"], "id", "v", "total", block=8).collect()}
+    for g, i, _ in rows:
+        assert got[(g, i)] == sum(v for h, j, v in rows if h == g and j <= i)
