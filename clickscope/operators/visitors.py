@@ -46,19 +46,22 @@ def running_bitmap_visitors(views: DataFrame, order_col: str = "msg_id",
     """Per view: the window's count of distinct bitmap positions among views
     up to and including this one in ``order_col`` order.
 
-    A view adds one when it is the first of its (window, position); the first
-    views are found by a grouped minimum and joined back on the unique order
-    id, and the running total is a block-distributed running sum, so neither a
-    popular visitor nor a busy hour lands in a single task.
+    That count is the number of (window, position) pairs whose first view
+    comes at or before this one. The first views are found by a grouped
+    minimum (partially aggregated, so a frequent visitor collapses early),
+    added as +1 markers to the views' own rows, and one block-distributed
+    running sum per window counts them, so neither a popular visitor nor a
+    busy hour lands in a single task.
     """
     with_pos = views.select(order_col, "window_end",
                             visitor_offset(F.col("user_id"), bits).alias("_pos"))
     firsts = (with_pos.groupBy("window_end", "_pos").agg(F.min(order_col).alias(order_col))
-              .select(order_col, F.lit(1).alias("_new")))
-    flagged = (with_pos.join(firsts, order_col, "left")
-               .select(order_col, "window_end", F.coalesce("_new", F.lit(0)).alias("_new")))
-    counted = running_sum(flagged, ["window_end"], order_col, "_new", "uv_count")
-    return counted.select(order_col, "window_end", F.col("uv_count").cast("bigint"))
+              .select(order_col, "window_end", F.lit(1).alias("_new"), F.lit(False).alias("_view")))
+    marks = with_pos.select(order_col, "window_end", F.lit(0).alias("_new"),
+                            F.lit(True).alias("_view"))
+    counted = running_sum(marks.unionByName(firsts), ["window_end"], order_col, "_new", "uv_count")
+    return counted.where(F.col("_view")).select(order_col, "window_end",
+                                                F.col("uv_count").cast("bigint"))
 
 
 def sketch_visitor_summaries(views: DataFrame, lg_config_k: int = 14) -> DataFrame:
