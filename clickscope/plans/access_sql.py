@@ -91,3 +91,9 @@ SELECT to_timestamp(end_s) AS window_end,
        || chr(10) || repeat('=', 54) AS board
 FROM ranked GROUP BY end_s
 """
+
+# Final boards of the streaming job: windows whose end plus 61 s some
+# accepted row has reached.
+HOT_PAGES_CLOSED_WINDOWS = HOT_PAGES.replace(
+    "FROM counts) WHERE rank <= 5",
+    "FROM counts) WHERE rank <= 5 AND end_s + 61 <= (SELECT max(secs) FROM accepted)")
