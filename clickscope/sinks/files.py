@@ -41,9 +41,15 @@ def with_label(df: DataFrame, label: str | None) -> DataFrame:
 def write_results(df: DataFrame, fmt: str, path: str | None = None, mode: str = "overwrite",
                   **options: str) -> None:
     """Deliver rows to any batch sink: ``console`` prints them, file formats
-    write to ``path``, ``noop`` just runs the job."""
+    write to ``path``, ``noop`` just runs the job.
+
+    Printing fetches one partition at a time, so the driver never holds the
+    whole result.
+    """
     if fmt == "console":
-        df.show(n=df.count(), truncate=False)
+        print(" | ".join(df.columns))
+        for row in df.toLocalIterator():
+            print(" | ".join("" if v is None else str(v) for v in row))
         return
     writer = df.write.mode(mode).format(fmt).options(**options)
     writer.save(path) if path else writer.save()

@@ -64,3 +64,10 @@ def test_behavior_messages_keep_offset_order(spark):
         # Partition 1 holds "a" (offset 0) and "c" (offset 2): one writer, in order.
         from_partition_1 = [r.value for r in task if r.value in ("a", "c")]
         assert from_partition_1 in ([], ["a", "c"])
+
+
+def test_console_sink_prints_every_row(spark, capsys):
+    rows = spark.createDataFrame([(i, None if i == 2 else f"v{i}") for i in range(5)], "k int, v string")
+    write_results(rows.repartition(3), "console")
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0] == "k | v" and len(printed) == 6 and "2 | " in printed
