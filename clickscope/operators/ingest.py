@@ -161,6 +161,15 @@ def behavior_records(raw: DataFrame, where: Column | None = None,
     return parsed.select(*cols).dropDuplicates(["msg_id"])
 
 
+def accepted_behavior(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted behaviour rows with redelivered copies still in place.
+
+    For results that only count distinct values (users, items) a copy adds
+    nothing, so skipping the de-duplication saves a shuffle of the records.
+    """
+    return parse_behavior(raw).where(F.col("accepted")).select(*columns)
+
+
 def behavior_quarantine(raw: DataFrame) -> DataFrame:
     """Malformed behaviour messages, once per msg_id, with the raw value."""
     return (parse_behavior(raw).where(~F.col("accepted"))

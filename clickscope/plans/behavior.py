@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clickscope.functions.hashing import DEFAULT_BITS, visitor_offset
 from clickscope.functions.timecols import utc_day
 from clickscope.operators import visitors
-from clickscope.operators.ingest import (behavior_quarantine, behavior_records,
-                                         parse_behavior)
+from clickscope.operators.ingest import (accepted_behavior, behavior_quarantine,
+                                         behavior_records, parse_behavior)
 from clickscope.operators.ordering import DEFAULT_BLOCK, prior_max
 from clickscope.operators.ranking import leaderboard_text
 from clickscope.operators.windows import (counted_in_tumbling, sliding_counts,
@@ -158,8 +158,8 @@ def hourly_traffic_summary(spark: SparkSession, data_dir: str,
 
 def visitor_offsets(spark: SparkSession, data_dir: str, bits: int = DEFAULT_BITS) -> DataFrame:
     """Bitmap position of every user with an accepted record."""
-    users = behavior_records(behavior_log(spark, data_dir), columns=["user_id"])
-    return (users.select("user_id").distinct()
+    users = accepted_behavior(behavior_log(spark, data_dir), ["user_id"])
+    return (users.distinct()
             .select("user_id", visitor_offset(F.col("user_id"), bits).alias("bit_offset")))
 
 
@@ -194,7 +194,9 @@ def _records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir, ["user_id", "behavior", "ts"]).withColumn("day", utc_day(F.col("ts")))
+    # Only distinct users are counted, so redelivered copies need no removal.
+    recs = (accepted_behavior(behavior_log(spark, data_dir), ["user_id", "behavior", "ts"])
+            .withColumn("day", utc_day(F.col("ts"))))
     per_user = recs.groupBy("day", "user_id").agg(
         F.max(F.when(F.col("behavior") == PV, 1).otherwise(0)).alias("_viewed"))
     return per_user.groupBy("day").agg(
@@ -238,7 +240,8 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = _records(spark, data_dir, ["user_id", "item_id", "behavior", "ts"])
+    # Only distinct users are counted, so redelivered copies need no removal.
+    recs = accepted_behavior(behavior_log(spark, data_dir), ["user_id", "item_id", "behavior", "ts"])
     recs = recs.where(F.col("behavior").isin(*BEHAVIORS)).withColumn("day", utc_day(F.col("ts")))
     per_user = recs.groupBy("day", "item_id", "user_id").agg(
         *[F.max(F.when(F.col("behavior") == b, 1).otherwise(0)).alias(f"_{b}") for b in BEHAVIORS])
