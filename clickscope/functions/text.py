@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A base-10 integer with an optional sign, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
-
 # Every character up to U+0020: the set a JVM String.trim removes.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
@@ -19,17 +15,6 @@ def strip_controls(col: Column) -> Column:
     return F.trim(col, F.lit(CONTROL_AND_SPACE))
 
 
-def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
-    """``text`` as an integer of ``sql_type`` if it is a plain base-10 integer
-    that fits, else null (decimals, exponents, blanks and overflow fail)."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(sql_type))
-
-
-def field(parts: Column, index: int) -> Column:
-    """The 1-based ``index``-th element of a split array, or null if short."""
-    return F.try_element_at(parts, F.lit(index))
-
-
 def space_tokens(line: Column) -> Column:
     """Tokens of a line split at every single space after trailing spaces are
     removed: two adjacent spaces give an empty token, a leading space a leading

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from clickscope.functions.text import strip_controls
 from clickscope.functions.timecols import duration_micros, micros
 from clickscope.operators.ordering import prior_max
 from clickscope.plans.monitoring import login_attempts
@@ -130,7 +131,7 @@ def start_order_alerts(stream: DataFrame, alerts: str, checkpoint: str,
         newest = _clock(spark, state, batch_id)
         kept = _kept(batch.select("event_id", "order_id", "user_id", "event_type", "event_time"),
                      "event_id", "event_time", newest, disorder)
-        kind = F.lower(F.trim(F.col("event_type"), F.lit("".join(chr(c) for c in range(0x21)))))
+        kind = F.lower(strip_controls(F.col("event_type")))
         create_key = F.when(kind == "create", F.struct("event_time", "event_id"))
         fresh = kept.groupBy("order_id").agg(
             F.min(F.when(kind == "create", F.col("event_time"))).alias("created_at"),

@@ -212,3 +212,23 @@ def test_running_sum_across_blocks(spark):
     got = {(r.g, r.id): r.total for r in running_sum(df, ["g"], "id", "v", "total", block=8).collect()}
     for g, i, _ in rows:
         assert got[(g, i)] == sum(v for h, j, v in rows if h == g and j <= i)
+
+
+def test_member_upsert_keeps_newest_line_per_id(spark, tmp_path):
+    from clickscope.plans.members import upsert_members
+
+    def lines(rows):
+        return member_records(spark.createDataFrame(rows, "line_id bigint, line string"))
+
+    table = str(tmp_path / "members")
+    first = lines([(1, "7,Ann,30"), (2, "8,Bo,40"), (3, "7,Ann B,31")])
+    got = {r.id: (r.name, r.age, r.line_id) for r in upsert_members(spark, first, table).collect()}
+    assert got == {7: ("Ann B", 31, 3), 8: ("Bo", 40, 2)}
+    # The same lines again, and an older line, change nothing.
+    again = lines([(1, "7,Ann,30"), (2, "8,Bo,40"), (3, "7,Ann B,31"), (0, "8,Old,1")])
+    got = {r.id: (r.name, r.age, r.line_id) for r in upsert_members(spark, again, table).collect()}
+    assert got == {7: ("Ann B", 31, 3), 8: ("Bo", 40, 2)}
+    # A newer line replaces only its own id.
+    newer = lines([(9, "8,Bo C,41")])
+    got = {r.id: (r.name, r.age, r.line_id) for r in upsert_members(spark, newer, table).collect()}
+    assert got == {7: ("Ann B", 31, 3), 8: ("Bo C", 41, 9)}
