@@ -232,3 +232,21 @@ def test_member_upsert_keeps_newest_line_per_id(spark, tmp_path):
     newer = lines([(9, "8,Bo C,41")])
     got = {r.id: (r.name, r.age, r.line_id) for r in upsert_members(spark, newer, table).collect()}
     assert got == {7: ("Ann B", 31, 3), 8: ("Bo C", 41, 9)}
+
+
+def test_utc_helpers_ignore_the_session_zone(spark):
+    from clickscope.functions.timecols import bucket_end, utc_day, utc_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2024-03-04 02:30:00 UTC is still 2024-03-03 in New York.
+        row = spark.range(1).select(
+            F.timestamp_seconds(F.lit(1709519400)).alias("t")).select(
+            utc_day(F.col("t")).alias("day"), utc_text(F.col("t"), "yyyy-MM-dd HH:mm:ss").alias("text"),
+            F.unix_seconds(bucket_end(F.col("t"), "1 hour")).alias("end")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.day == dt.date(2024, 3, 4)
+    assert row.text == "2024-03-04 02:30:00"
+    assert row.end == 1709521200
