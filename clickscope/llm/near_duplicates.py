@@ -242,6 +242,17 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def one_of_each(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """docs with one document of each near-duplicate group, the one with the smallest id.
+
+    Documents without words or id all stay, and so do repeated rows of a document that stays.
+    """
+    groups = near_duplicates(docs, k, percent, id_col, text_col)
+    dropped = saved(groups.where("not kept").select(id_col).distinct())
+    return docs.join(broadcast_within(dropped, dropped.count(), BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles at 80 per cent."""
     return near_duplicates(load_table(spark, data_dir, "documents"), k=2)

@@ -9,7 +9,7 @@ texts at once, so no Python code runs per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,12 @@ def _powers(base: np.uint64 | int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice in order, and each text's first word number."""
-    word = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and end position of every word of a slice of texts, and each text's first word number.
+
+    breaks tells for each byte value whether it separates words; so does the end of a text.
+    """
+    word = ~breaks[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
@@ -50,15 +53,21 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     inner = edges[(edges > 0) & (edges < len(data))]
     begins[inner] = word[inner]
     ends[inner - 1] = word[inner - 1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    first = np.flatnonzero(begins)
+    return first, np.flatnonzero(ends) + 1, np.searchsorted(first, offsets)
+
+
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes data[a:b] for arrays of positions a and b, in constant time each."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
     shift = _powers(_BASE_INVERSE, len(data) + 1)
-    return mix((sums[last] - sums[first]) * shift[first]), np.searchsorted(first, offsets)
+    return lambda a, b: mix((sums[b] - sums[a]) * shift[a])
 
 
 def _slice_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> Iterator[np.ndarray]:
-    words, starts = _word_hashes(data, offsets)
+    first, last, starts = word_spans(data, offsets)
+    words = span_hasher(data)(first, last)
     grams = np.zeros(max(0, len(words) - k + 1), dtype=np.uint64)
     for j in range(k):
         grams += words[j:j + len(grams)] * _PLACE[j]
@@ -73,19 +82,23 @@ def _slice_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> Iterator[np.nd
             yield np.empty(0, dtype=np.uint64)
 
 
-def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
-    """The sorted shingle hashes of each text (null: none), in order."""
-    texts = pa.array([], pa.large_binary()) if not len(texts) else texts.cast(pa.large_binary())
-    if texts.null_count:
-        texts = texts.fill_null(b"")
+def byte_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of consecutive texts (null: none) and the offsets of each text in them."""
     if not len(texts):
         return
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        to = min(to, len(texts))
+        to = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1
+        to = min(max(at + 1, to), len(texts))
         part = offsets[at:to + 1]
-        yield from _slice_sets(data[part[0]:part[-1]], part - part[0], k)
+        yield data[part[0]:part[-1]], part - part[0]
         at = to
+
+
+def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
+    """The sorted shingle hashes of each text (null: none), in order."""
+    for data, offsets in byte_slices(texts):
+        yield from _slice_sets(data, offsets, k)
