@@ -1,9 +1,10 @@
 """Remove multi-line passages that repeat across documents.
 
-Lines are grouped into chunks whose ends depend on the content alone: a
-rolling hash over the last two line hashes decides where a chunk ends, so
-text inserted above a passage does not shift the chunks inside it. A long line
-is a chunk of its own. Chunks that occur more than once are compared byte for
+Lines are grouped into chunks whose ends depend on the content alone: a chunk
+ends where a rolling hash over the last two line hashes is smaller than
+one line before and after. That makes chunks of three lines on average and two
+at least, and text inserted above a passage does not shift the chunks inside
+it. A long line is a chunk of its own. Chunks that occur more than once are compared byte for
 byte with their first occurrence, and all but that one are removed.
 """
 
@@ -19,8 +20,8 @@ from clickscope.llm.frames import broadcast_within, saved
 from clickscope.llm.shingles import byte_slices, mix, span_hasher, word_spans
 from clickscope.sources.tables import load_table
 
-#: Lines of an average chunk, and bytes from which a line is a chunk of its own.
-CHUNK_LINES, LONG_LINE = 3, 250
+#: Bytes from which a line is a chunk of its own.
+LONG_LINE = 250
 #: Repeated chunk hashes are broadcast up to this number; beyond it chunks are shuffled.
 BROADCAST_CHUNKS = 1_000_000
 
@@ -38,7 +39,9 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     before = np.concatenate([[np.uint64(0)], lines[:-1]])
     before[starts[:-1][np.diff(starts) > 0]] = 0
     long = last - first >= LONG_LINE
-    ends = (mix(lines * np.uint64(3) + before) % np.uint64(CHUNK_LINES) == 0) | long
+    rolling = mix(lines * np.uint64(3) + before)
+    ends = long.copy()
+    ends[1:-1] |= ((rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:]) & (owner[1:-1] == owner[:-2]))
     ends[:-1] |= long[1:] | (owner[1:] != owner[:-1])
     ends[-1] = True
     to = np.flatnonzero(ends)
