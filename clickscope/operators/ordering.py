@@ -59,10 +59,9 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
     within = Window.partitionBy(blk).orderBy(F.col(order_col)).rangeBetween(
         Window.unboundedPreceding, -1)
     local = keyed.withColumn("_local", F.max(value_col).over(within))
-    # Block totals are taken from the windowed rows (the newest earlier value
-    # and the row's own), so both branches share one shuffle and one scan.
-    totals = local.groupBy(blk).agg(
-        F.greatest(F.max("_local"), F.max(value_col)).alias("_block_max"))
+    # A maximum needs neither the window nor de-duplication, so this branch
+    # shuffles one row per block and task instead of the rows themselves.
+    totals = keyed.groupBy(blk).agg(F.max(value_col).alias("_block_max"))
     carry = block_carry(totals, blk, "_block_max", "_carry")
     joined = local.join(carry, blk, "left")
     if distinct:

@@ -32,8 +32,8 @@ def leaderboard_text(ranked: DataFrame, key_col: str, count_col: str,
     ``rule_width`` '=' characters; joined by newlines with none at the end.
     A group holds at most n ranked rows, so collecting them is bounded.
     """
-    line = F.format_string(f"{rank_label}%d: {key_label}=%s {count_label}=%d",
-                           F.col("rank"), F.col(key_col).cast("string"), F.col(count_col))
+    line = F.format_string("%s%d: %s=%s %s=%d", F.lit(rank_label), F.col("rank"), F.lit(key_label),
+                           F.col(key_col).cast("string"), F.lit(count_label), F.col(count_col))
     boards = ranked.groupBy("window_end").agg(
         F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("text")))).alias("_lines"))
     header = F.concat(F.lit(time_label), utc_text(F.col("window_end"), "yyyy-MM-dd HH:mm:ss.S"))

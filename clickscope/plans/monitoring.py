@@ -160,10 +160,10 @@ def order_alerts_batch(spark: SparkSession, data_dir: str, disorder: str = "5 se
     """The final alerts of the order-timeout stream over the whole table."""
     use_utc(spark)
     orders = load_table(spark, data_dir, "order_log")
-    newest = orders.agg(F.max("event_time")).first()[0]
+    newest = orders.agg(F.max(micros(F.col("event_time")))).first()[0]
     kept = kept_in_arrival_order(orders, "event_id", "event_time", disorder)
     states = order_states(kept, timeout)
     due = (micros(F.col("created_at")) + duration_micros(timeout) + duration_micros(disorder)
-           <= micros(F.lit(newest).cast("timestamp")))
+           <= F.lit(newest))
     return (states.where((F.col("status") == "timeout") & due)
             .select("order_id", "user_id", "created_at"))

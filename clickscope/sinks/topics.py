@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def publish(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Publish a batch of messages (columns ``value`` and optional ``key``)."""
+    """Publish a batch of messages (column ``value``, optionally ``key`` and ``partition``)."""
     (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
      .option("topic", topic).options(**options).save())
 
@@ -26,7 +26,7 @@ def publish_stream(messages: DataFrame, servers: str, topic: str, checkpoint: st
 
 
 def behavior_messages(raw: DataFrame, writers: int | None = None,
-                      strict_order: bool = True) -> DataFrame:
+                      strict_order: bool = True, with_partition: bool = False) -> DataFrame:
     """One message per distinct msg_id with a non-null raw value.
 
     The value is the line unchanged (malformed lines included); the key is
@@ -35,7 +35,8 @@ def behavior_messages(raw: DataFrame, writers: int | None = None,
     (concurrent writers to one partition interleave). Without it, rows are
     range-partitioned on (partition, offset) so a very large source partition
     is spread over several writers, each sending a contiguous offset range in
-    order.
+    order. ``with_partition`` adds the source's ``partition``, which the
+    topic's writer then keeps; the topic needs at least as many partitions.
     """
     distinct = (raw.where(F.col("value").isNotNull())
                 .select("msg_id", "topic_partition", "msg_offset", "value")
@@ -46,4 +47,5 @@ def behavior_messages(raw: DataFrame, writers: int | None = None,
     else:
         spread = (distinct.repartitionByRange(writers, "topic_partition", "msg_offset") if writers
                   else distinct.repartitionByRange("topic_partition", "msg_offset"))
-    return spread.sortWithinPartitions("topic_partition", "msg_offset").select("value")
+    return spread.sortWithinPartitions("topic_partition", "msg_offset").select(
+        "value", *([F.col("topic_partition").cast("int").alias("partition")] if with_partition else []))

@@ -55,3 +55,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("value"))
+
+
+def numbered_messages(messages: DataFrame) -> DataFrame:
+    """Decoded messages with ``msg_id``, unique across the topic's partitions.
+
+    Ids follow the offsets and, at equal offsets, the partitions, so within a
+    partition they keep its order. A topic may have up to 65,536 partitions.
+    """
+    return messages.withColumn("msg_id", F.shiftleft(F.col("msg_offset"), 16) + F.col("topic_partition"))

@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clickscope.functions.text import space_tokens
 from clickscope.functions.timecols import utc_text
-from clickscope.operators.windows import with_window_end
 from clickscope.streaming.batches import latest_per_key, read_table, write_batch
 
 BUCKET_PATTERN = "yyyy-MM-dd--HHmm"
@@ -66,14 +65,16 @@ def start_live_word_count(lines: DataFrame, result: str, checkpoint: str,
     """Count words of a live line stream per window of processing time.
 
     Each micro-batch stamps its lines with the current time, so a window's
-    words are those arriving while it is open; changed counts are written to a
+    words are those arriving while it is open and its counts leave the state
+    once the watermark passes its end; changed counts are written to a
     keyed result table (``read_word_counts`` gives the latest per key).
     """
     words = (lines.where(F.col(line_col).isNotNull())
              .select(F.current_timestamp().alias("seen_at"),
                      F.explode(space_tokens(F.col(line_col))).alias("word")))
-    counts = (with_window_end(words.withWatermark("seen_at", "0 seconds"), "seen_at", size)
-              .groupBy("window_end", "word").agg(F.count(F.lit(1)).alias("word_count")))
+    counts = (words.withWatermark("seen_at", "0 seconds")
+              .groupBy(F.window("seen_at", size), "word").agg(F.count(F.lit(1)).alias("word_count"))
+              .select(F.col("window.end").alias("window_end"), "word", "word_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, result, batch_id)

@@ -24,7 +24,7 @@ from clickscope.streaming.batches import read_batch, read_table, write_batch
 COUNTS_SCHEMA = StructType([StructField("window_end", TimestampType()),
                             StructField("url", StringType()),
                             StructField("view_count", LongType())])
-CLOCK_SCHEMA = StructType([StructField("newest", TimestampType())])
+CLOCK_SCHEMA = StructType([StructField("newest_us", LongType())])
 
 
 def start_page_board_updates(lines: DataFrame, boards: str, checkpoint: str, n: int = 5,
@@ -53,12 +53,12 @@ def start_page_board_updates(lines: DataFrame, boards: str, checkpoint: str, n:
             ranked = top_n(current.join(touched, "window_end"), ["window_end"],
                            [F.desc("view_count"), F.asc("url")], n)
             write_batch(ranked.select("window_end", "rank", "url", "view_count"), boards, batch_id)
-            newest = changed.agg(F.max("window_end")).first()[0]
-            previous = None if clock is None else clock["newest"]
+            newest = changed.agg(F.max(F.unix_micros("window_end"))).first()[0]
+            previous = None if clock is None else clock["newest_us"]
             newest = max([v for v in (previous, newest) if v is not None], default=None)
             if newest is not None:
                 # A window closes for good once the watermark passes its end.
-                limit = F.lit(newest).cast("timestamp") - F.expr(
+                limit = F.timestamp_micros(F.lit(newest)) - F.expr(
                     f"INTERVAL {duration_micros(size) + horizon_us} MICROSECONDS")
                 current = current.where(F.col("window_end") > limit)
             write_batch(current, f"{state}/counts", batch_id)

@@ -19,8 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from clickscope.functions.hashing import DEFAULT_BITS, visitor_offset
 from clickscope.operators.windows import counted_in_tumbling, with_window_end
 from clickscope.streaming.batches import latest_per_key, read_batch, read_table, write_batch
-from clickscope.streaming.hot_items import (PROGRESS_SCHEMA, advance_progress, new_records,
-                                            read_progress)
+from clickscope.streaming.hot_items import (advance_progress, new_records, read_progress,
+                                            write_progress)
 
 POSITIONS_SCHEMA = StructType([StructField("window_end", TimestampType()),
                                StructField("pos", LongType())])
@@ -52,14 +52,13 @@ def visitor_batch(state: str, result: str, bits: int):
                                       "full_outer")
                           .select("window_end", F.coalesce("_u", "uv_count").alias("uv_count")))
             positions = held.unionByName(first_seen)
-            if new_progress[0] is not None:
-                horizon = F.lit(new_progress[0]).cast("timestamp")
+            if new_progress.newest_us is not None:
+                horizon = new_progress.newest
                 positions = positions.where(F.col("window_end") > horizon)
                 all_counts = all_counts.where(F.col("window_end") > horizon)
             write_batch(positions, f"{state}/positions", batch_id)
             write_batch(all_counts, f"{state}/open-counts", batch_id)
-            write_batch(spark.createDataFrame([new_progress], PROGRESS_SCHEMA),
-                        f"{state}/progress", batch_id)
+            write_progress(spark, new_progress, state, batch_id)
             first_seen.unpersist()
         finally:
             records.unpersist()

@@ -67,3 +67,75 @@ def test_streams_match_batch_across_restart(spark, tmp_path):
     got = sorted(tuple(r) for r in read_table(spark, out)
                  .select("window_end", "rank", "item_id", "view_count").collect())
     assert got == expected and len(got) > 0
+
+
+def test_interleaved_topic_partitions_lose_nothing(spark, tmp_path):
+    """Rows shaped like a topic's: partition 1 is delivered far behind partition 0."""
+    from clickscope.sources.lines import decode_messages, numbered_messages
+
+    # Made-up messages (partition, offset, user, item, seconds); one is malformed, one redelivered.
+    steps = [[(0, 5, 1, 10, 0), (0, 6, 2, 10, 5), (1, 0, 3, 20, 6)],
+             [(1, 1, 4, 20, 8), (1, 2, 5, 20, 9), (0, 6, 2, 10, 5)],
+             [(1, 3, 6, None, None), (0, 7, 7, 30, 4000)]]
+    folder, out, bad = (str(tmp_path / x) for x in ("in", "out", "bad"))
+    kafka = "partition int, offset bigint, timestamp timestamp, value binary"
+    for rows in steps:
+        messages = [(p, o, dt.datetime(2024, 1, 1), (f"{u},{i},7,pv,{T0 + s}" if i else "junk").encode())
+                    for p, o, u, i, s in rows]
+        spark.createDataFrame(messages, kafka).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(kafka).option("maxFilesPerTrigger", 1).parquet(folder)
+        run(hot_items.start_hot_items(numbered_messages(decode_messages(stream)), hot_items.boards_to_files(out),
+                                      str(tmp_path / "c"), quarantine=bad))
+    first = dt.datetime(2024, 1, 1, 0, 5)
+    got = {(r.item_id, r.view_count) for r in read_table(spark, out).where(F.col("window_end") == F.lit(first)).collect()}
+    assert got == {(10, 2), (20, 3)}
+    assert [(r.topic_partition, r.msg_offset) for r in read_table(spark, bad).collect()] == [(1, 3)]
+
+
+def test_missing_state_stops_the_job(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from clickscope.streaming.batches import read_batch
+
+    assert read_batch(spark, str(tmp_path / "none"), -1, hot_items.PROGRESS_SCHEMA).collect() == []
+    with pytest.raises(AnalysisException):
+        read_batch(spark, str(tmp_path / "none"), 3, hot_items.PROGRESS_SCHEMA)
+
+
+def test_last_login_failures_alert_once(spark, tmp_path):
+    from clickscope.streaming import monitors
+
+    schema = "login_id bigint, user_id bigint, ip string, status string, event_time timestamp"
+    at = lambda s: dt.datetime(2024, 1, 1, 0, 0, s)
+    folder, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "c"))
+    for rows in ([(1, 7, "a", "fail", at(1)), (2, 7, "a", "fail", at(2))], [(3, 8, "b", "success", at(40))]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        run(monitors.start_login_alerts(spark.readStream.schema(schema).parquet(folder), out, ckpt))
+        assert [(r.first_login_id, r.second_login_id) for r in monitors.login_alerts(spark, out, ckpt).collect()] == [(1, 2)]
+
+
+def test_order_alerts_once_and_leaves_state(spark, tmp_path):
+    from clickscope.streaming import monitors
+
+    schema = "event_id bigint, order_id bigint, user_id bigint, event_type string, event_time timestamp"
+    at = lambda m: dt.datetime(2024, 1, 1) + dt.timedelta(minutes=m)
+    folder, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "c"))
+    steps = [[(1, 5, 7, "create", at(0)), (2, 6, 7, "pay", at(0)), (3, 9, 7, "modify", at(0))],
+             [(4, 1, 7, "create", at(20)), (5, 1, 7, "pay", at(21))],
+             [(6, 5, 7, "create", at(22)), (7, 1, 7, "pay", at(23))],
+             [(8, 2, 7, "create", at(3000))]]
+    held = []
+    for batch, rows in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        run(monitors.start_order_alerts(spark.readStream.schema(schema).parquet(folder), out, ckpt))
+        held.append(spark.read.parquet(f"{ckpt}/order-state/orders/batch_id={batch}").count())
+    assert [r.order_id for r in read_table(spark, out).collect()] == [5]
+    assert held == [2, 3, 3, 1]
+
+
+def test_board_labels_may_hold_percent_signs(spark):
+    from clickscope.operators.ranking import leaderboard_text
+
+    ranked = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1, 5, 2)], "window_end timestamp, rank int, item bigint, n bigint")
+    assert "No.1: 100%d=5 views=2" in leaderboard_text(ranked, "item", "n", "100%d").first().board
