@@ -33,6 +33,8 @@ PREFIXES = (4, 5, 6, 7)
 LEAST_DOCS, MOST_CLEAN = 8, 0.05
 #: Log odds that the features of a text must add up to before it counts as toxic.
 EVIDENCE = 4.5
+#: Texts lower-cased at once, to bound a worker's memory.
+TEXTS_AT_ONCE = 256
 #: Most features of the model; those in most toxic documents stay.
 MODEL_FEATURES = 100_000
 #: Most label rows that are broadcast; beyond it texts and labels are shuffled.
@@ -154,16 +156,18 @@ def _features(texts: pa.Array, restore: Callable[[str], str]) -> Iterator[tuple[
 
     The words of restored spans count beside the words as written.
     """
-    for data, offsets in byte_slices(pc.utf8_lower(texts)):
-        values, owners = _word_features(data, offsets)
-        spans = list(disguised_spans(data, offsets))
-        hidden = pa.array([restore(span.decode("utf-8", "ignore")) for _, span in spans], pa.string())
-        at = np.array([text for text, _ in spans], dtype=np.int64)
-        for more, ends in byte_slices(hidden):
-            found, who = _word_features(more, ends)
-            values, owners = np.concatenate([values, found]), np.concatenate([owners, at[who]])
-            at = at[len(ends) - 1:]
-        yield values, owners, len(offsets) - 1
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        part = pc.utf8_lower(texts.slice(first, TEXTS_AT_ONCE))
+        for data, offsets in byte_slices(part):
+            values, owners = _word_features(data, offsets)
+            spans = list(disguised_spans(data, offsets))
+            hidden = pa.array([restore(span.decode("utf-8", "ignore")) for _, span in spans], pa.string())
+            at = np.array([text for text, _ in spans], dtype=np.int64)
+            for more, ends in byte_slices(hidden):
+                found, who = _word_features(more, ends)
+                values, owners = np.concatenate([values, found]), np.concatenate([owners, at[who]])
+                at = at[len(ends) - 1:]
+            yield values, owners, len(offsets) - 1
 
 
 def _count_features(costs: np.ndarray):
