@@ -1,8 +1,8 @@
 """Parsers that turn raw lines into typed rows plus a quarantine of bad lines.
 
-Each parser is a narrow projection of Spark expressions (split, regex checks,
-``try_cast``, ``try_to_timestamp``), so it runs inside whole-stage codegen and
-parses each line once. ``parse_*`` adds the typed columns and an ``accepted``
+Each parser is a narrow projection of Spark expressions (regex extraction,
+``try_cast``, ``try_to_timestamp``), so it runs inside whole-stage codegen; the
+regex is evaluated once for every field that a query uses. ``parse_*`` adds the typed columns and an ``accepted``
 flag; ``*_records`` keeps accepted rows and ``*_quarantine`` the others with
 their raw text. Redelivered copies of a message are removed on the record id.
 """
