@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.text import strip_controls
 from clickscope.functions.timecols import duration_micros, micros, utc_day
+from clickscope.operators.components import connected_components
 from clickscope.operators.ingest import behavior_records
 from clickscope.operators.ordering import previous_row
 from clickscope.plans.behavior import behavior_log
-from clickscope.session import use_utc
+from clickscope.session import saved, use_utc
 from clickscope.sources.tables import load_table
 
 ALERT_COLUMNS = ["user_id", "first_login_id", "second_login_id", "first_time",
@@ -52,6 +53,33 @@ def malicious_logins(spark: SparkSession, data_dir: str, max_gap: str = "2 secon
     return quick_failure_pairs(login_attempts(load_table(spark, data_dir, "login_log")), max_gap)
 
 
+def login_attack_groups(spark: SparkSession, data_dir: str, least_failures: int = 2) -> DataFrame:
+    """Accounts under password attack, grouped by shared source addresses.
+
+    An account belongs to an address it failed from at least ``least_failures``
+    times. Each address ties its accounts to its smallest one, so an address
+    with very many accounts adds one link per account, never their pairs.
+    """
+    use_utc(spark)
+    failures = login_attempts(load_table(spark, data_dir, "login_log")).where("failed and ip is not null")
+    links = (failures.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") >= least_failures).select("user_id", "ip"))
+    links = saved(links)
+    addresses = links.groupBy("ip").agg(F.min("user_id").alias("first"))
+    tied = links.join(addresses, "ip").select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    groups = saved(connected_components(tied))
+
+    def grouped(rows: DataFrame, account: str) -> DataFrame:
+        return (rows.join(groups, rows[account] == groups["node"], "left")
+                .withColumn("group_id", F.coalesce("component", account)))
+
+    accounts = grouped(links.select("user_id").distinct(), "user_id").select("user_id", "group_id")
+    sizes = accounts.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_accounts"))
+    sources = grouped(addresses, "first").groupBy("group_id").agg(F.count(F.lit(1)).alias("group_addresses"))
+    return (accounts.join(sizes.join(sources, "group_id"), "group_id")
+            .select("user_id", "group_id", "group_accounts", "group_addresses"))
+
+
 def order_states(events: DataFrame, timeout: str = "15 minutes") -> DataFrame:
     """Per order with a creation: creator, created_at, first payment, status."""
     kind = _kind("event_type")

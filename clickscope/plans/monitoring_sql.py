@@ -47,3 +47,20 @@ SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, p.order_id, p.paid_at, r.receipt_at,
             WHEN p.tx_id IS NOT NULL THEN 'no_receipt' ELSE 'no_payment' END AS status
 FROM pays p FULL OUTER JOIN recs r ON p.tx_id = r.tx_id
 """
+
+LOGIN_ATTACK_GROUPS = r"""
+WITH RECURSIVE links AS (
+  SELECT user_id, ip FROM login_log
+  WHERE lower(regexp_replace(status, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) = 'fail'
+  GROUP BY user_id, ip HAVING count(*) >= 2
+), reached AS (
+  SELECT DISTINCT user_id, user_id AS other FROM links
+  UNION
+  SELECT r.user_id, b.user_id FROM reached r JOIN links a ON a.user_id = r.other JOIN links b ON b.ip = a.ip
+), grouped AS (SELECT user_id, min(other) AS group_id FROM reached GROUP BY user_id),
+sizes AS (
+  SELECT group_id, count(DISTINCT user_id) AS group_accounts, count(DISTINCT ip) AS group_addresses
+  FROM grouped JOIN links USING (user_id) GROUP BY group_id
+)
+SELECT user_id, group_id, group_accounts, group_addresses FROM grouped JOIN sizes USING (group_id)
+"""
