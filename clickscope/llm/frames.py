@@ -4,19 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from clickscope.session import shared_root
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """The rows written to the shared checkpoint folder, so lost executors cost no recomputation."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
-
 
 def broadcast_within(df: DataFrame, rows: int, limit: int) -> DataFrame:
     """A join side marked for broadcast if its counted rows are within the limit; else as it is."""
     return F.broadcast(df) if rows <= limit else df
-
-
-def null_column(kind: str):
-    return F.lit(None).cast(kind)
