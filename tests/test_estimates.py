@@ -81,7 +81,7 @@ def test_brushing_suspects_match_brute_force(spark, tmp_path):
     assert got == expected == {(1, t.date())}
 
 
-def test_recommendations_beat_popularity_on_held_out_views(spark, sf001):
+def test_recommendations_come_near_popularity_on_held_out_views(spark, sf001):
     records = behavior.behavior_records(behavior.behavior_log(spark, sf001),
                                         columns=["user_id", "item_id", "behavior", "ts"])
     cut = records.agg(F.expr("percentile_approx(unix_seconds(ts), 0.8)")).first()[0]
@@ -97,4 +97,4 @@ def test_recommendations_beat_popularity_on_held_out_views(spark, sf001):
     popular_items = F.array(*[F.lit(i).cast("bigint") for i in popular])
     baseline = (users.select("user_id", F.explode(popular_items).alias("item_id"))
                 .join(test, ["user_id", "item_id"]).count())
-    assert hits > 0 and hits >= 0.8 * baseline
+    assert hits > 0 and hits >= 0.95 * baseline, (hits, baseline)
