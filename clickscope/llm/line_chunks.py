@@ -1,11 +1,11 @@
 """Remove multi-line passages that repeat across documents.
 
-Lines are grouped into chunks whose ends depend on the content alone: a chunk
-ends where a rolling hash over the last two line hashes is smaller than
-one line before and after. That makes chunks of three lines on average and two
-at least, and text inserted above a passage does not shift the chunks inside
-it. A long line is a chunk of its own. Chunks that occur more than once are compared byte for
-byte with their first occurrence, and all but that one are removed.
+Every two neighbouring lines are hashed together, and so is every long line
+alone. Such a chunk that occurs more than once is compared byte for byte with
+its first occurrence, and all but that one are marked. The chunks of a
+repeated passage overlap, so together they cover it from its first line to its
+last, whatever text is around it and from two lines on. The first occurrence
+of every line stays.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickscope.llm.frames import broadcast_within
-from clickscope.llm.shingles import byte_slices, mix, span_hasher, word_spans
+from clickscope.llm.shingles import byte_slices, span_hasher, word_spans
 from clickscope.session import saved
 from clickscope.sources.tables import load_table
 
-#: Bytes from which a line is a chunk of its own.
+#: Bytes from which a line alone counts as a passage.
 LONG_LINE = 250
 #: Repeated chunk hashes are broadcast up to this number; beyond it chunks are shuffled.
 BROADCAST_CHUNKS = 1_000_000
@@ -30,68 +30,74 @@ _NEWLINE = np.arange(256) == 10
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number, first byte, end byte, non-empty lines and hash of every chunk of a slice of texts."""
+    """Text number, first byte, end byte and hash of every long line and every two neighbouring lines of a slice of texts.
+
+    Two long lines need no chunk together, as each is one alone. Empty lines are skipped.
+    """
     first, last, starts = word_spans(data, offsets, _NEWLINE)
-    if not len(first):
-        return tuple(np.empty(0, dtype=np.int64) for _ in range(5))
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    hashed = span_hasher(data)
-    lines = hashed(first, last)
-    before = np.concatenate([[np.uint64(0)], lines[:-1]])
-    before[starts[:-1][np.diff(starts) > 0]] = 0
     long = last - first >= LONG_LINE
-    rolling = mix(lines * np.uint64(3) + before)
-    ends = long.copy()
-    ends[1:-1] |= ((rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] < rolling[2:]) & (owner[1:-1] == owner[:-2]))
-    ends[:-1] |= long[1:] | (owner[1:] != owner[:-1])
-    ends[-1] = True
-    to = np.flatnonzero(ends)
-    at = np.concatenate([[0], to[:-1] + 1])
-    return owner[at], first[at], last[to], to - at + 1, hashed(first[at], last[to]).view(np.int64)
+    alone = np.flatnonzero(long)
+    pairs = np.flatnonzero((owner[1:] == owner[:-1]) & ~(long[1:] & long[:-1]))
+    at, to = np.concatenate([alone, pairs]), np.concatenate([alone, pairs + 1])
+    return owner[at], first[at], last[to], span_hasher(data)(first[at], last[to]).view(np.int64)
 
 
 def _chunks(with_text: bool):
-    """Chunks that may count as repeated passages: several lines, or one long one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for data, offsets in byte_slices(batch.column("text")):
-                owner, first, last, lines, hashes = line_chunks(data, offsets)
-                fit = np.flatnonzero((lines > 1) | (last - first >= LONG_LINE))
-                owner, first, last = owner[fit], first[fit], last[fit]
-                rows = pa.array(owner + row)
-                columns = [batch.column("id").take(rows), batch.column("mark").take(rows),
-                           pa.array(first - offsets[owner]), pa.array(hashes[fit])]
+                owner, first, last, hashes = line_chunks(data, offsets)
+                columns = [pa.array(hashes)]
                 if with_text:
-                    columns.append(pa.array([data[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "at", "chunk", "bytes"][:len(columns)])
+                    rows = pa.array(owner + row)
+                    columns += [batch.column("id").take(rows), batch.column("mark").take(rows), pa.array(first - offsets[owner]),
+                                pa.array([data[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "id", "mark", "at", "bytes"][:len(columns)])
                 row += len(offsets) - 1
     return run
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """(id, mark, at, length) of every repeated chunk of (id, mark, text) that is not its first occurrence."""
-    seen = texts.mapInArrow(_chunks(False), "id bigint, mark bigint, at bigint, chunk bigint")
-    repeated = saved(seen.groupBy("chunk").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.count("*").alias("n"))
-                     .where("n > 1").drop("n"))
-    spelled = texts.mapInArrow(_chunks(True), "id bigint, mark bigint, at bigint, chunk bigint, bytes binary")
+    """(id, mark, at, length) of every repeated chunk of (id, mark, text) that is not its first occurrence.
+
+    Where one line follows itself, a chunk that overlaps its first occurrence is no repetition.
+    """
+    seen = texts.select("text").mapInArrow(_chunks(False), "chunk bigint")
+    repeated = saved(seen.groupBy("chunk").count().where("count > 1").select("chunk"))
+    spelled = texts.mapInArrow(_chunks(True), "chunk bigint, id bigint, mark bigint, at bigint, bytes binary")
     spelled = saved(spelled.join(broadcast_within(repeated, repeated.count(), BROADCAST_CHUNKS), "chunk"))
-    is_first = F.struct("id", "mark", "at") == F.col("first")
-    model = spelled.where(is_first).select("chunk", F.col("bytes").alias("model")).dropDuplicates(["chunk"])
-    return (spelled.where(~is_first).join(model, "chunk").where("bytes = model")
-            .select("id", "mark", "at", F.octet_length("bytes").cast("bigint").alias("length")))
+    model = spelled.groupBy("chunk").agg(F.min(F.struct("id", "mark", "at", "bytes")).alias("first"))
+    length = F.octet_length("bytes").cast("bigint")
+    overlaps = (F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark")) & (F.col("at") < F.col("first.at") + length)
+    return (spelled.join(model, "chunk").where((F.col("bytes") == F.col("first.bytes")) & ~overlaps)
+            .select("id", "mark", "at", length.alias("length")))
+
+
+def _passages(cuts: list[dict] | None) -> list[list[int]]:
+    """First and end byte of the passages that overlapping chunks make up, in order."""
+    out: list[list[int]] = []
+    for cut in sorted(cuts or [], key=lambda c: c["at"]):
+        end = cut["at"] + cut["length"]
+        if out and cut["at"] < out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([cut["at"], end])
+    return out
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
         for text, cuts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            removed.append(sum(c["length"] for c in cuts or []))
-            if cuts:
+            passages = _passages(cuts)
+            removed.append(sum(end - first for first, end in passages))
+            if passages:
                 raw, at, kept = text.encode(), 0, []
-                for cut in sorted(cuts, key=lambda c: c["at"]):
-                    kept.append(raw[at:cut["at"]])
-                    at = cut["at"] + cut["length"] + 1  # with the line end after the chunk
+                for first, end in passages:
+                    kept.append(raw[at:first])
+                    at = end + 1  # with the line end after the passage
                 text = b"".join([*kept, raw[at:]]).decode()
             texts.append(text)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],

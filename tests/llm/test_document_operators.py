@@ -116,6 +116,25 @@ def test_repeated_passages_go_once(documents):
         assert len(left) <= len(own) + 6 and got[i].removed_bytes > 0
 
 
+@pytest.mark.parametrize("n", [2, 3, 4])
+def test_short_repeated_passages_go_whole(documents, n):
+    passages = [[prose(1000 * j + i, 6) for i in range(n)] for j in range(20)]
+    own = lambda doc, j: prose(50_000 + 100 * doc + j, 7)
+    texts = [[line for j, p in enumerate(passages) for line in (own(doc, j), *p)] + [own(doc, 99)] for doc in range(3)]
+    got = {r.doc_id: r for r in line_chunks.without_repeated_chunks(
+        documents([(i, "\n".join(lines)) for i, lines in enumerate(texts)])).collect()}
+    assert got[0].text.split("\n") == texts[0]
+    for doc in (1, 2):
+        assert got[doc].text.split("\n") == [own(doc, j) for j in [*range(20), 99]]
+        assert got[doc].removed_bytes == sum(len("\n".join(p)) for p in passages)
+
+
+def test_first_occurrence_of_every_line_stays(documents):
+    rows = [(1, "a\nb\nx"), (2, "a\nb\nc"), (3, "b\nc\ny"), (4, "d\nd\nd"), (5, "e\ne\ne\ne\ne"), (6, "x\ny")]
+    got = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(documents(rows)).collect()}
+    assert got == {1: "a\nb\nx", 2: "c", 3: "y", 4: "d\nd\nd", 5: "e\ne\n", 6: "x\ny"}
+
+
 def test_languages_are_told_apart(documents):
     # Two made-up languages that differ in their word endings.
     make = lambda i, end: " ".join(w + end for w in prose(i, 12).split())
