@@ -37,6 +37,11 @@ _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|replies|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|related|share|sharing|"
     r"social|widget|pagination|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Names and elements of furniture that can hold more text than a short article; they never count as its wrapper.
+_APART = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|newsletter|subscribe|comments?|disqus|replies|related|"
+    r"footer|contentinfo)(?:$|[\s_-](?!open|closed|enabled|free|layout))", re.I)
+_APART_TAGS = DROPPED - {"head", "nav", "aside", "form", "menu", "dialog"}
 _MARK = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
@@ -44,24 +49,60 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>
 class Node:
     """A block element: its parts are strings and further nodes, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "dropped", "density")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "names", "dropped", "density")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, names: list[str] | None = None):
+        self.tag, self.parent, self.names = tag, parent, names or []
+        self.dropped = _is_furniture(self)
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def _is_furniture(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in DROPPED:
+def _is_furniture(node: Node) -> bool:
+    if node.tag in DROPPED:
         return True
-    if tag == "header":
-        while parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    return tag not in ("html", "body", "article", "main") and any(
-        _FURNITURE.search(m[1].strip("\"'")) for m in _NAMES.finditer(attributes))
+    if node.tag == "header":
+        above = node.parent
+        while above and above.tag not in ("article", "main"):
+            above = above.parent
+        return above is None
+    return node.tag not in ("html", "body", "article", "main") and any(map(_FURNITURE.search, node.names))
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Keep what is named like furniture but wraps the article; furniture inside it stays dropped.
+
+    That is what holds the body, a main element or, if none is outside
+    furniture, the longest article, and what holds more unlinked text than the
+    page has outside furniture.
+    """
+    held: dict[Node | None, int] = {None: 0}
+    articles: dict[Node, int] = {}
+    wrapped, free_article = [], False
+    stack: list[tuple[Node, Node | None, Node | None, bool]] = [(root, None, None, False)]
+    while stack:
+        node, holder, article, apart = stack.pop()
+        if node.dropped:
+            holder = node
+        apart = apart or node.tag in _APART_TAGS or any(map(_APART.search, node.names))
+        if node.tag in ("body", "main"):
+            wrapped.append(node)
+        if node.tag in ("article", "main") and not apart:
+            article = article or node
+            free_article |= holder is None
+        plain = node.chars - node.link_chars
+        if not (holder and apart):
+            held[holder] = held.get(holder, 0) + plain
+            if article:
+                articles[article] = articles.get(article, 0) + plain
+        stack.extend((p, holder, article, apart) for p in node.parts if isinstance(p, Node))
+    if articles and not free_article:
+        wrapped.append(max(articles, key=articles.get))
+    most = max(held, key=held.get)
+    for node in [*wrapped, most]:
+        while node:
+            node.dropped, node = False, node.parent
 
 
 def parse(page: str) -> Node:
@@ -71,7 +112,7 @@ def parse(page: str) -> Node:
     while at < len(page):
         mark = _MARK.search(page, at)
         text = page[at:mark.start() if mark else len(page)]
-        if text and not node.dropped:
+        if text:
             text = html.unescape(text)
             node.parts.append(text)
             n = len(text) - text.count(" ")
@@ -109,13 +150,14 @@ def parse(page: str) -> Node:
             if above.tag in _ENDS_SAME[tag]:
                 node = above.parent
         links = 0
-        child = Node(tag, node, node.dropped or _is_furniture(tag, mark[3], node))
+        child = Node(tag, node, [m[1].strip("\"'") for m in _NAMES.finditer(mark[3])])
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         else:
             node = child
+    _keep_wrappers(root)
     return root
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.llm.inner_product_search import top_inner_products
@@ -48,6 +49,19 @@ def test_article_without_page_furniture():
     assert main_text(PAGE).split("\n") == ["Head & line", f"{plain} bold x<y next", "Short.", "one", "two", plain]
 
 
+@pytest.mark.parametrize("wrap", [
+    '<div class="content-sidebar-wrap">{}</div>', '<div class="has-sidebar"><div id="with-menu">{}</div></div>',
+    "<form action=/ method=post><input name=q>{}<button>Send</button></form>", "<nav><a href=/>Home</a>{}"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_wrappers_named_like_furniture_keep_their_article(wrap, article):
+    inner = f"""{article.format(f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>")}
+<div class="sidebar"><article>Other news of the day</article></div><div class="comments"><p>{LONG * 4}</p></div>"""
+    plain = " ".join(LONG.split())
+    page = f"<html><head><title>T</title></head><body>{wrap.format(inner)}<footer>{LONG * 3}</footer></body></html>"
+    got = main_text(page).split("\n")
+    assert [line for line in got if line != "Home"] == ["Title", plain, plain]
+
+
 def test_odd_pages(spark):
     for page in (None, "", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<a 'b><c \"d>"):
         assert isinstance(main_text(page), str)
