@@ -2,9 +2,11 @@
 
 A page becomes a tree of block elements. An element's density is its
 characters per tag, lowered by the share of characters and tags that belong to
-links. The element whose children have the largest sum of densities holds the
-article; elsewhere on the way from the body to it, only blocks at least as
-dense as the thinnest element on that way belong to the article too.
+links. The element whose own text and children have the largest sum of
+densities holds the article. So do the article or main element around it or,
+without one, elements with further sections, subheadings or dense children.
+Inside, all blocks that are not mostly links stay; elsewhere on the way from the
+body to it, only blocks at least as dense as the thinnest element on that way.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 _ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = {"ul", "ol", "dl", "table"}
+#: Parts that show that the element around them is the article and not one of its sections.
+_SECTIONS = {"section", "h2", "h3", "h4", "h5", "h6"}
 #: Words in a class, id or role that name page furniture.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
@@ -49,14 +53,14 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>
 class Node:
     """A block element: its parts are strings and further nodes, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "names", "dropped", "density")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "names", "dropped", "density", "inner")
 
     def __init__(self, tag: str, parent: Node | None, names: list[str] | None = None):
         self.tag, self.parent, self.names = tag, parent, names or []
         self.dropped = _is_furniture(self)
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = 0.0
+        self.density = self.inner = 0.0
 
 
 def _is_furniture(node: Node) -> bool:
@@ -115,7 +119,8 @@ def parse(page: str) -> Node:
         if text:
             text = html.unescape(text)
             node.parts.append(text)
-            n = len(text) - text.count(" ")
+            shown = text.strip()
+            n = len(shown) - shown.count(" ")
             node.chars += n
             node.link_chars += n if links else 0
         if not mark:
@@ -170,18 +175,25 @@ def _in_order(root: Node) -> list[Node]:
 
 
 def _weigh(nodes: list[Node]) -> None:
+    """Set each node's density, and as inner the sum over its own text and its children."""
+    own = [(n.chars, n.tags, n.link_chars, n.link_tags) for n in nodes]
     for node in reversed(nodes):
         for p in node.parts:
             if isinstance(p, Node) and not p.dropped:
                 node.chars, node.link_chars = node.chars + p.chars, node.link_chars + p.link_chars
                 node.tags, node.link_tags = node.tags + p.tags + 1, node.link_tags + p.link_tags
-    whole = nodes[0]
-    share = whole.link_chars / max(1, whole.chars)
-    for node in nodes:
-        plain = node.chars - node.link_chars
-        base = math.log(node.chars / max(1, plain) * node.link_chars + share * node.chars + math.e)
-        links = node.chars / max(1, node.link_chars) * max(1, node.tags) / max(1, node.link_tags)
-        node.density = node.chars / max(1, node.tags) * max(0.0, math.log(max(links, 1)) / base)
+    share = nodes[0].link_chars / max(1, nodes[0].chars)
+    for node, text in zip(nodes, own, strict=True):
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, share)
+        node.inner = _density(*text, share)
+    for node in nodes[1:]:
+        node.parent.inner += node.density
+
+
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    base = math.log(chars / max(1, chars - link_chars) * link_chars + share * chars + math.e)
+    links = chars / max(1, link_chars) * max(1, tags) / max(1, link_tags)
+    return chars / max(1, tags) * max(0.0, math.log(max(links, 1)) / base)
 
 
 def _blocks(node: Node) -> Iterator[str]:
@@ -207,13 +219,19 @@ def main_text(page: str | None) -> str:
         return ""
     nodes = _in_order(parse(page))
     _weigh(nodes)
-    total = lambda n: sum(len(p.strip()) if isinstance(p, str) else 0 if p.dropped else p.density for p in n.parts)
-    best = max(nodes, key=total)
+    best = max(nodes, key=lambda n: n.inner)
     way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
     least = min(n.density for n in way)
     on_way, taken = {id(n) for n in way}, []
+    unlinked = lambda p: 2 * p.link_chars < p.chars
+    beside = lambda n: [p for p in n.parts if isinstance(p, Node) and not p.dropped and id(p) not in on_way]
+    top = next((i for i, n in enumerate(way) if n.tag in ("article", "main")), None)
+    if top is None:
+        top = max(i for i, n in enumerate(way) if not i or any(unlinked(p) and (
+            p.tag in _SECTIONS or n.tag not in ("html", "body") and p.density >= least) for p in beside(n)))
+    article = {id(n) for n in way[:top + 1]}
     stack = [nodes[0]]
     while stack:
         node = stack.pop()
@@ -221,8 +239,8 @@ def main_text(page: str | None) -> str:
             taken.extend(_blocks(node))
             continue
         inner = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
-        stack.extend(p for p in reversed(inner)
-                     if id(p) in on_way or p.tag == "h1" or (p.density >= least and 2 * p.link_chars < p.chars))
+        stack.extend(p for p in reversed(inner) if id(p) in on_way or p.tag == "h1" or (
+            unlinked(p) and (id(node) in article or p.density >= least)))
     return "\n".join(taken)
 
 

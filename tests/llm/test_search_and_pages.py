@@ -62,6 +62,18 @@ def test_wrappers_named_like_furniture_keep_their_article(wrap, article):
     assert [line for line in got if line != "Home"] == ["Title", plain, plain]
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "body"])
+@pytest.mark.parametrize("links", [0, 12])
+def test_subheadings_and_short_paragraphs_stay(tag, links):
+    linked = " ".join(f"{'plain words ' * 5}<a href=/{i}>link</a>" for i in range(links)) or LONG
+    parts = [(f"Part {i}", linked * (3 if i == 2 else 1), "Short.") for i in range(5)]
+    for form in ("<section><h2>{}</h2><p>{}</p><p>{}</p></section>", "<h2>{}</h2><div><p>{}</p></div><p>{}</p>"):
+        page = f"<{tag}><nav><a href=/>Home</a></nav><h1>Title</h1>{''.join(form.format(*p) for p in parts)}</{tag}>"
+        got = main_text(page).split("\n")
+        assert len(got) == 16 and got[0] == "Title"
+        assert got[1::3] == [p[0] for p in parts] and got[3::3] == ["Short."] * 5
+
+
 def test_odd_pages(spark):
     for page in (None, "", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<a 'b><c \"d>"):
         assert isinstance(main_text(page), str)
