@@ -4,8 +4,10 @@ A noisy-channel decoder first undoes leetspeak ("1d10t"), spaced-out letters
 ("i d i o t") and stretched letters ("idiooot"). Each disguised span becomes a
 lattice of readings per character, and a Viterbi search takes the reading
 that a character trigram model, counted over the whole corpus, finds likeliest.
-Plain words have a single reading and are left alone. The restored text is
-scored by the words and word beginnings that mark labelled toxic documents.
+Plain words have a single reading and are left alone. In a row of spaced-out
+letters a word may begin at any of them. The restored text is scored by the
+words and word beginnings that mark labelled toxic documents, once as it is and
+once with every repeated letter written once ("idiiot"); the higher score counts.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ EVIDENCE = 4.5
 #: Texts lower-cased at once, to bound a worker's memory.
 TEXTS_AT_ONCE = 256
 #: Most features of the model; those in most toxic documents stay.
-MODEL_FEATURES = 100_000
+MODEL_FEATURES = 200_000
+#: Letters of a word looked for among spaced-out letters: at least and at most.
+SPACED_WORD = (4, 24)
 #: Most label rows that are broadcast; beyond it texts and labels are shuffled.
 BROADCAST_LABELS = 1_000_000
 
@@ -45,6 +49,7 @@ _CLASS = np.zeros(256, dtype=np.int64)
 _CLASS[97:123] = _CLASS[65:91] = np.arange(1, 27)
 _CLASS[128:] = 27
 _BREAKS = _CLASS == 0
+_LATIN = (_CLASS > 0) & (_CLASS < 27)
 _SIGN = np.isin(np.arange(256), [ord(c) for c in READINGS])
 _ENDING = np.isin(np.arange(256), [ord(c) for c in "0123456789@$"])
 
@@ -112,12 +117,12 @@ def _between(flags: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
     return sums[np.maximum(first, last)] > sums[first]
 
 
-def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def disguised_spans(data: np.ndarray, offsets: np.ndarray, any_start: bool = False) -> Iterator[tuple[int, bytes]]:
     """(text number, characters) of every span of a slice that more than one reading fits.
 
     These are runs that mix letters with signs standing for letters, runs with
     a letter three times in a row, and four or more single characters at most
-    two places apart.
+    two places apart; with any_start, also the words that may begin inside those.
     """
     letter, sign = ~_BREAKS[data], _SIGN[data]
     first, last, starts = word_spans(data, offsets, _BREAKS & ~_SIGN)
@@ -136,7 +141,12 @@ def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int
     edges = np.diff(joined.astype(np.int8))
     for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True):
         if b - a >= 3:
-            yield int(owner[a]), data[first[a:b + 1]].tobytes()
+            letters = data[first[a:b + 1]].tobytes()
+            yield int(owner[a]), letters
+            if any_start:
+                least, most = SPACED_WORD
+                for at in range(1, len(letters) - least + 1):
+                    yield int(owner[a]), letters[at:at + most]
 
 
 def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,23 +161,39 @@ def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(values).view(np.int64), np.concatenate(owners)
 
 
-def _features(texts: pa.Array, restore: Callable[[str], str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each slice of texts: feature hashes, the number of their text in the slice, and the texts in it.
+def _single_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A slice of texts with every repeated letter written once."""
+    again = np.zeros(len(data) + 1, dtype=bool)
+    again[1:-1] = (data[1:] == data[:-1]) & _LATIN[data[1:]]
+    again[offsets] = False
+    gone = np.concatenate([[0], np.cumsum(again[:-1])])
+    return data[~again[:-1]], offsets - gone[offsets]
 
-    The words of restored spans count beside the words as written.
+
+def _features(texts: pa.Array, restore: Callable[[str], str],
+              any_start: bool = False) -> Iterator[tuple[list[tuple[np.ndarray, np.ndarray]], int]]:
+    """For each slice of texts: feature hashes and the number of their text in the slice, and the texts in it.
+
+    They come twice, of the words as they are and with repeated letters written
+    once. The words of restored spans count beside the words as written.
     """
     for first in range(0, len(texts), TEXTS_AT_ONCE):
         part = pc.utf8_lower(texts.slice(first, TEXTS_AT_ONCE))
         for data, offsets in byte_slices(part):
-            values, owners = _word_features(data, offsets)
-            spans = list(disguised_spans(data, offsets))
+            spans = list(disguised_spans(data, offsets, any_start))
             hidden = pa.array([restore(span.decode("utf-8", "ignore")) for _, span in spans], pa.string())
             at = np.array([text for text, _ in spans], dtype=np.int64)
+            pieces = [(data, offsets, np.arange(len(offsets) - 1))]
             for more, ends in byte_slices(hidden):
-                found, who = _word_features(more, ends)
-                values, owners = np.concatenate([values, found]), np.concatenate([owners, at[who]])
+                pieces.append((more, ends, at[:len(ends) - 1]))
                 at = at[len(ends) - 1:]
-            yield values, owners, len(offsets) - 1
+            both = []
+            for single in (False, True):
+                found = [_word_features(*(_single_letters(d, o) if single else (d, o))) for d, o, _ in pieces]
+                values = np.concatenate([values for values, _ in found])
+                owners = np.concatenate([texts_of[who] for (_, who), (_, _, texts_of) in zip(found, pieces, strict=True)])
+                both.append((~values if single else values, owners))
+            yield both, len(offsets) - 1
 
 
 def _count_features(costs: np.ndarray):
@@ -175,13 +201,14 @@ def _count_features(costs: np.ndarray):
         restore = decoder(costs)
         for batch in batches:
             toxic, at = batch.column(1).to_numpy(zero_copy_only=False), 0
-            for values, owners, n in _features(batch.column(0), restore):
-                pairs = np.unique(np.rec.fromarrays([values, owners]))
-                found, where = np.unique(pairs.f0, return_inverse=True)
-                marked = np.bincount(where, toxic[at:at + n][pairs.f1], len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), pa.array(marked), pa.array(np.bincount(where, minlength=len(found)) - marked)],
-                    ["feature", "toxic", "clean"])
+            for both, n in _features(batch.column(0), restore):
+                for values, owners in both:
+                    pairs = np.unique(np.rec.fromarrays([values, owners]))
+                    found, where = np.unique(pairs.f0, return_inverse=True)
+                    marked = np.bincount(where, toxic[at:at + n][pairs.f1], len(found)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found), pa.array(marked), pa.array(np.bincount(where, minlength=len(found)) - marked)],
+                        ["feature", "toxic", "clean"])
                 at += n
     return run
 
@@ -202,13 +229,13 @@ def _score(costs: np.ndarray, markers: np.ndarray, odds: np.ndarray, text_at: in
         restore = decoder(costs)
         for batch in batches:
             scores = [np.empty(0)]
-            for values, owners, n in _features(batch.column(text_at), restore):
+            for both, n in _features(batch.column(text_at), restore, any_start=True):
                 evidence = np.zeros(n)
-                if len(markers):
+                for values, owners in both if len(markers) else []:
                     at = np.minimum(np.searchsorted(markers, values), len(markers) - 1)
                     hit = markers[at] == values
                     pairs = np.unique(np.stack([owners[hit], at[hit]]), axis=1)
-                    evidence = np.bincount(pairs[0], odds[pairs[1]], n)
+                    evidence = np.maximum(evidence, np.bincount(pairs[0], odds[pairs[1]], n))
                 scores.append(1 / (1 + np.exp(EVIDENCE - np.minimum(evidence, 30))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))],
                                              [*batch.schema.names, "score"])

@@ -152,7 +152,8 @@ def test_languages_are_told_apart(documents):
 def test_toxicity_sees_through_disguise(spark, documents):
     # Insults are made up for this test.
     rows = [(i, prose(i, 30) + (" you snorgle " if i % 4 == 0 else " ") + prose(i + 9, 9)) for i in range(400)]
-    hidden = ["sn0rgle", "s n o r g l e", "snooorgle", "$norgl3", "SNORGLE"]
+    hidden = ["sn0rgle", "s n o r g l e", "snooorgle", "$norgl3", "SNORGLE", "you are a s n o r g l e",
+              "a 5 n 0 r g l e", "snorggle", "snoorgle", "s n o r r g l e"]
     rows += [(1000 + i, f"{prose(i, 20)} {h} {prose(i, 5)}") for i, h in enumerate(hidden)]
     rows += [(2000, prose(5, 40)), (2001, None), (2002, ""), (2003, "!!! 123")]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(1, None), (None, 1)], "doc_id int, toxic int")
