@@ -64,6 +64,10 @@ SELECT to_timestamp(end_s) AS window_end, count(DISTINCT user_id) AS uv_count
 FROM hourly WHERE kept GROUP BY end_s
 """
 
+# Hours of the streaming count: those that some accepted record has closed.
+UNIQUE_VISITORS_CLOSED_HOURS = UNIQUE_VISITORS_HOURLY.replace(
+    "WHERE kept", "WHERE kept AND end_s <= (SELECT max(secs) FROM accepted)")
+
 # The offset hash, step by step over the decimal text of the id.
 _OFFSET = """list_reduce(list_prepend(0::BIGINT, list_transform(string_split(CAST({col} AS VARCHAR), ''),
   lambda c: ascii(c)::BIGINT)), lambda h, c: (h * 61 + c) % 536870912)"""

@@ -40,7 +40,7 @@ def test_streams_match_batch_across_restart(spark, tmp_path):
     folder, table_dir = str(tmp_path / "in"), str(tmp_path / "batch")
     for rows in FILES:
         write_file(spark, table_dir + "/behavior_log.parquet", rows)
-    out, uv = str(tmp_path / "boards"), str(tmp_path / "uv")
+    out, uv, closed = (str(tmp_path / x) for x in ("boards", "uv", "closed"))
     typed, bad = str(tmp_path / "typed"), str(tmp_path / "bad")
     for step, rows in enumerate(FILES):
         write_file(spark, folder, rows)
@@ -49,6 +49,7 @@ def test_streams_match_batch_across_restart(spark, tmp_path):
         # Each step is a restart from the same checkpoints with one more file.
         run(hot_items.start_hot_items(stream, hot_items.boards_to_files(out), str(tmp_path / "c1")))
         run(visitors.start_live_visitors(stream, uv, str(tmp_path / "c2")))
+        run(visitors.start_closed_hour_visitors(stream, closed, str(tmp_path / "c4")))
         run(ingest.start_behavior_ingest(stream, typed, bad, str(tmp_path / "c3")))
 
     stored = ingest.stored_rows(spark, typed, ingest.BEHAVIOR_COLUMNS)
@@ -62,6 +63,10 @@ def test_streams_match_batch_across_restart(spark, tmp_path):
     assert expected_uv[dt.datetime(2024, 1, 1, 1)] == 2
 
     newest = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=7300)
+    hours = behavior.unique_visitors_hourly(spark, table_dir).where(F.col("window_end") <= F.lit(newest))
+    rows = read_table(spark, closed).select("window_end", "uv_count").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, hours.collect())) and len(rows) == 2
+
     expected = sorted(tuple(r) for r in behavior.hot_items(spark, table_dir)
                       .where(F.col("window_end") <= F.lit(newest)).collect())
     got = sorted(tuple(r) for r in read_table(spark, out)
@@ -103,6 +108,34 @@ def test_missing_state_stops_the_job(spark, tmp_path):
         read_batch(spark, str(tmp_path / "none"), 3, hot_items.PROGRESS_SCHEMA)
 
 
+def test_state_log_stores_changes_and_drops_old_versions(spark, tmp_path):
+    import os
+
+    from clickscope.streaming.state import StateLog
+
+    schema = hot_items.HOT_ITEMS.counts_schema()
+    hour = lambda h: dt.datetime(2024, 1, 1, h)
+    new = lambda: hot_items.HOT_ITEMS.counts(str(tmp_path)).__class__(
+        str(tmp_path / "log"), schema, hot_items.HOT_ITEMS.counts("").merge, full_every=3)
+    log, total = new(), {}
+    for batch in range(8):
+        added = [(hour(batch % 5), item, 1) for item in range(batch + 1)]
+        first_open = F.col("window_end") >= F.lit(hour(1))
+        if batch == 4:
+            log = new()  # a restart
+        for _ in range(2 if batch == 5 else 1):  # batch 5 is repeated
+            log.write(spark.createDataFrame(added, schema), batch, needed=first_open)
+        for end, item, n in added:
+            if end >= hour(1):
+                total[end, item] = total.get((end, item), 0) + n
+        held = log.merge(log.rows_after(spark, batch).where(first_open)).collect()
+        assert {(r.window_end, r.item_id): r.view_count for r in held} == total
+        stored = spark.read.parquet(str(tmp_path / "log" / f"batch_id={batch}")).count()
+        assert stored == (len(total) if batch % 3 == 2 else 0 if batch % 5 == 0 else len(added))
+    # Versions 0 and 1 went with the first run, 4 with the second; 2 and 3 are left from the first.
+    assert sorted(os.listdir(tmp_path / "log")) == [f"batch_id={v}" for v in (2, 3, 5, 6, 7)]
+
+
 def test_last_login_failures_alert_once(spark, tmp_path):
     from clickscope.streaming import monitors
 
