@@ -27,21 +27,26 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(words: Column, k: int, of) -> Column:
-    """of(k consecutive words) at every position; no elements for fewer than k words."""
-    starts = F.when(F.size(words) >= k, F.sequence(F.lit(1), F.size(words) - (k - 1)))
-    return F.transform(starts, lambda i: of(F.slice(words, i, k)))
+def _shingles(words: Column, length: Column, of) -> Column:
+    """of(that many consecutive words) at every position; no elements for fewer words."""
+    starts = F.when((length > 0) & (F.size(words) >= length), F.sequence(F.lit(1), F.size(words) - length + 1))
+    return F.coalesce(F.transform(starts, lambda i: of(F.slice(words, i, length))), F.array())
 
 
-def _spelled(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """(key, shingle) with each k-word shingle of the texts written out."""
-    shingles = _shingles(F.col("words"), k, lambda words: F.array_join(words, " "))
+def _own_length(k: int) -> Column:
+    """Words in the shingles of an item: k, or all it has."""
+    return F.least(F.size("words"), F.lit(k))
+
+
+def _spelled(rows: DataFrame, key: str, lengths: list[Column]) -> DataFrame:
+    """(key, shingle) with the texts' shingles of each length written out."""
+    shingles = F.concat(*(_shingles(F.col("words"), n, lambda words: F.array_join(words, " ")) for n in lengths))
     return rows.select(key, _words(F.col("text")).alias("words")).select(key, F.explode(shingles).alias("shingle"))
 
 
 def minimum_index(items: DataFrame, k: int, share: float) -> DataFrame:
     """(item, hash): the smallest shingle hashes of each (item, text), as many as its size partition asks for."""
-    hashes = F.array_sort(F.array_distinct(_shingles(F.col("words"), k, F.xxhash64)))
+    hashes = F.array_sort(F.array_distinct(_shingles(F.col("words"), _own_length(k), F.xxhash64)))
     sized = items.withColumn("words", _words(F.col("text"))).select("item", hashes.alias("hashes")).where("size(hashes) > 0")
     largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("hashes"))))  # partitions end at powers of two
     minima = (F.floor(largest * (1 - share) + 1e-9) + 1).cast("int")
@@ -53,24 +58,27 @@ def leaked_items(docs: DataFrame, items: DataFrame, k: int = 5, share: float = 0
     """(id, item, n_shared, n_item, containment) for every document that holds an item.
 
     containment is the share of the item's distinct k-word shingles found in
-    the document, at least `share`. Texts that are null or shorter than k
-    words hold nothing and are found nowhere. Rows without an id are skipped;
+    the document, at least `share`. An item of fewer than k words is one
+    shingle, so only its whole sequence of words counts. Texts that are null or
+    without words hold nothing and are found nowhere. Rows without an id are skipped;
     rows that share an id count as one document, and likewise for items.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     tests = (items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
              .where("item is not null"))
     index = saved(minimum_index(tests, k, share))
-    looked_up = (texts.select("id", _words(F.col("text")).alias("words"))
-                 .select("id", F.explode(_shingles(F.col("words"), k, F.xxhash64)).alias("hash")))
+    found = tests.select(_words(F.col("text")).alias("words")).select(_own_length(k).alias("n")).where("n > 0").distinct()
+    lengths = [F.lit(row.n) for row in found.orderBy("n").collect()] or [F.lit(k)]  # at most k rows
+    hashes = F.concat(*(_shingles(F.col("words"), n, F.xxhash64) for n in lengths))
+    looked_up = texts.select("id", _words(F.col("text")).alias("words")).select("id", F.explode(hashes).alias("hash"))
     pairs = saved(looked_up.join(broadcast_within(index, index.count(), BROADCAST_ROWS), "hash")
                   .select("id", "item").distinct())
 
-    whole = _spelled(tests, "item", k).distinct()
+    whole = _spelled(tests, "item", [_own_length(k)]).distinct()
     whole = saved(whole.withColumn("n_item", F.count("*").over(Window.partitionBy("item"))))
     ids = pairs.select("id").distinct()
     found = texts.join(broadcast_within(ids, ids.count(), BROADCAST_ROWS), "id", "left_semi")
-    shared = (_spelled(found, "id", k).join(broadcast_within(whole, whole.count(), BROADCAST_ROWS), "shingle")
+    shared = (_spelled(found, "id", lengths).join(broadcast_within(whole, whole.count(), BROADCAST_ROWS), "shingle")
               .distinct().groupBy("id", "item", "n_item").agg(F.count("*").alias("n_shared")))
     return (shared.join(pairs, ["id", "item"], "left_semi")
             .withColumn("containment", F.col("n_shared") / F.col("n_item"))

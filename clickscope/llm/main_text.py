@@ -5,7 +5,7 @@ characters per tag, lowered by the share of characters and tags that belong to
 links. The element whose own text and children have the largest sum of
 densities holds the article. So do the article or main element around it or,
 without one, elements with further sections, subheadings or dense children.
-Inside, all blocks that are not mostly links stay; elsewhere on the way from the
+Inside, all running text stays, and so do other blocks that are not mostly links; elsewhere on the way from the
 body to it, only blocks at least as dense as the thinnest element on that way.
 """
 
@@ -47,17 +47,31 @@ _APART = re.compile(
     r"footer|contentinfo)(?:$|[\s_-](?!open|closed|enabled|free|layout))", re.I)
 _APART_TAGS = DROPPED - {"head", "nav", "aside", "form", "menu", "dialog"}
 _MARK = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Ids that name furniture as a whole. Other ids with such a word may come from a heading, like "related-work".
+_FURNITURE_ID = re.compile(
+    r"(?:ads?|advert\w*|sponsors?|promos?|cookies?|consent|newsletter|subscribe|comments?|disqus|replies|related|sidebar|"
+    r"footer|masthead|banner|popup|modal)(?:[_-](?:\d+|ads?|area|articles|banner|bar|bottom|box|container|consent|form|left|"
+    r"links|list|notice|posts|right|section|slot|thread|top|wrap|wrapper))*", re.I)
+#: Elements of running text: their ids tell nothing, and inside the article they stay even if mostly linked.
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "figcaption"}
+#: Unlinked characters up to which a block with a form and a furniture word in its id is one.
+_FORM_TEXT = 200
 
 
 class Node:
     """A block element: its parts are strings and further nodes, in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "names", "dropped", "density", "inner")
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "names", "dropped", "unclear",
+                 "density", "inner")
 
-    def __init__(self, tag: str, parent: Node | None, names: list[str] | None = None):
-        self.tag, self.parent, self.names = tag, parent, names or []
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        named = [(kind.lower(), name.strip("\"'")) for kind, name in _NAMES.findall(attributes)]
+        ids = [] if tag in _PROSE else [name for kind, name in named if kind == "id"]
+        self.names = [name for kind, name in named if kind != "id"] + [i for i in ids if _FURNITURE_ID.fullmatch(i)]
         self.dropped = _is_furniture(self)
+        self.unclear = not self.dropped and any(map(_FURNITURE.search, ids))
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.inner = 0.0
@@ -74,6 +88,19 @@ def _is_furniture(node: Node) -> bool:
     return node.tag not in ("html", "body", "article", "main") and any(map(_FURNITURE.search, node.names))
 
 
+def _looks_like_furniture(node: Node) -> bool:
+    """Whether a block holds more linked text than other text, or a form and little else."""
+    plain = linked = 0
+    form, stack = False, [node]
+    while stack:
+        one = stack.pop()
+        form |= one.tag in ("form", "select")
+        if not one.dropped:
+            plain, linked = plain + one.chars - one.link_chars, linked + one.link_chars
+            stack.extend(p for p in one.parts if isinstance(p, Node))
+    return linked > plain or form and plain <= _FORM_TEXT
+
+
 def _keep_wrappers(root: Node) -> None:
     """Keep what is named like furniture but wraps the article; furniture inside it stays dropped.
 
@@ -113,6 +140,7 @@ def parse(page: str) -> Node:
     """The tree of block elements; missing end tags are closed as browsers do."""
     root = node = Node("html", None)
     links = at = 0
+    unclear: list[Node] = []
     while at < len(page):
         mark = _MARK.search(page, at)
         text = page[at:mark.start() if mark else len(page)]
@@ -155,13 +183,17 @@ def parse(page: str) -> Node:
             if above.tag in _ENDS_SAME[tag]:
                 node = above.parent
         links = 0
-        child = Node(tag, node, [m[1].strip("\"'") for m in _NAMES.finditer(mark[3])])
+        child = Node(tag, node, mark[3])
         node.parts.append(child)
+        if child.unclear:
+            unclear.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         else:
             node = child
+    for block in reversed(unclear):  # inner blocks first
+        block.dropped = _looks_like_furniture(block)
     _keep_wrappers(root)
     return root
 
@@ -240,7 +272,7 @@ def main_text(page: str | None) -> str:
             continue
         inner = [p for p in node.parts if isinstance(p, Node) and not p.dropped]
         stack.extend(p for p in reversed(inner) if id(p) in on_way or p.tag == "h1" or (
-            unlinked(p) and (id(node) in article or p.density >= least)))
+            unlinked(p) or p.tag in _PROSE if id(node) in article else unlinked(p) and p.density >= least))
     return "\n".join(taken)
 
 

@@ -57,7 +57,8 @@ def _thresholds(rows: DataFrame, targets: DataFrame, sources: int) -> DataFrame:
     whole = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total"))).otherwise(0).cast("bigint")
     edge = saved(targets.withColumn("whole", whole)
                  .withColumn("left", F.col("target") - F.col("whole") * F.col("total"))
-                 .withColumn("base", F.lit(0).cast("bigint")).withColumn("last", F.lit(None).cast("bigint")))
+                 .withColumn("base", F.lit(0).cast("bigint"))
+                 .withColumn("last", F.when(F.col("left") <= 0, F.lit(0).cast("bigint"))))
     bits = HASH_BITS
     while bits > 0:
         bits -= ROUND_BITS

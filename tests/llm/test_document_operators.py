@@ -103,6 +103,32 @@ def test_decontamination_finds_items_in_long_texts(spark, documents):
     assert decontamination.leaked_items(docs, items.limit(0)).collect() == []
 
 
+def test_short_items_and_odd_texts_match_brute_force(spark, documents):
+    r = random.Random(8)
+    letters = lambda n: " ".join(r.choice("abcd") for _ in range(n))
+    docs = [(i, letters(r.randint(0, 40))) for i in range(60)] + [(100, None), (101, "x")]
+    items = [(i, letters(n)) for i, n in enumerate([1, 2, 3, 3, 4, 4, 5, 6, 8, 12, 30])] + [(50, "q q q"), (51, ""), (52, None)]
+    held = {}
+    for item, text in items:
+        words = (text or "").split()
+        k = min(5, len(words))
+        grams = lambda t: {tuple(t[i:i + k]) for i in range(len(t) - k + 1)} if k else set()
+        for doc, body in docs:
+            shared = len(grams(words) & grams((body or "").split()))
+            if shared and shared >= 0.8 * len(grams(words)):
+                held[doc, item] = shared
+    tests = spark.createDataFrame(items, "item_id int, text string")
+    got = decontamination.leaked_items(documents(docs), tests).collect()
+    assert {(r.doc_id, r.item_id): r.n_shared for r in got} == held and len(got) == len(held)
+
+
+def test_full_sources_take_no_document_more_often(documents):
+    rows = [(i, "a b", None, "small") for i in range(5)] + [(10, "", None, "small"), (11, None, None, "small")]
+    rows += [(100 + i, prose(i, 50), None, "tall") for i in range(50)]
+    plan = source_mixing.mixing_plan(documents(rows), [100, 1]).where("source = 'small'").collect()
+    assert {r.times for r in plan} == {2}
+
+
 def test_repeated_passages_go_once(documents):
     passage = "\n".join(prose(100 + i, 12) for i in range(12))
     texts = ["\n".join([prose(i, 5), prose(i + 50, 6), passage, prose(i + 70, 7)]) for i in range(5)]

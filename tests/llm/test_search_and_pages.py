@@ -74,6 +74,17 @@ def test_subheadings_and_short_paragraphs_stay(tag, links):
         assert got[1::3] == [p[0] for p in parts] and got[3::3] == ["Short."] * 5
 
 
+def test_article_parts_with_telling_ids_and_links_stay():
+    parts = [f'<h2 id="{i}">{i}</h2><p id="{i}">{LONG}</p>' for i in ("related-work", "search", "comments")]
+    parts += [f'<section id="{i}"><h2>{i}</h2><p>{LONG}</p></section>' for i in ("navigation", "notice-periods", "related-work")]
+    gone = ['<div id="share"><a href=/1>Send this page to a friend</a></div>', '<div id="search"><form>Find<input></form> Find</div>',
+            f'<div id="comments"><p>{LONG}</p></div>', '<ul class="menu"><li><a href=/2>More</a></ul>']
+    page = f"<article><h1>T</h1>{''.join(parts)}<p><a href=/r>The full report is here</a></p>{''.join(gone)}</article>"
+    plain = " ".join(LONG.split())
+    names = ["related-work", "search", "comments", "navigation", "notice-periods", "related-work"]
+    assert main_text(page).split("\n") == ["T", *(x for n in names for x in (n, plain)), "The full report is here"]
+
+
 def test_odd_pages(spark):
     for page in (None, "", "<", "<p", "<!-- open", "<script>x", "</p></div>", "<a 'b><c \"d>"):
         assert isinstance(main_text(page), str)
