@@ -29,7 +29,7 @@ BOARD = ["window_end", "rank", "item_id", "view_count"]
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame], StreamingQuery],
-           ranges: int = 6, first_id: int | None = None) -> None:
+           ranges: int = 4, first_id: int | None = None) -> None:
     """Run ``job`` over a table's rows, range by range, from ``first_id`` on (default: all).
 
     ``job`` starts a query on the stream it gets, with the same checkpoint each
