@@ -5,7 +5,8 @@ alone. Such a chunk that occurs more than once is compared byte for byte with
 its first occurrence, and all but that one are marked. The chunks of a
 repeated passage overlap, so together they cover it from its first line to its
 last, whatever text is around it and from two lines on. The first occurrence
-of every line stays.
+of every chunk stays whole, also where another repeated chunk overlaps it, so
+no two neighbouring lines that are removed are lost.
 """
 
 from __future__ import annotations
@@ -60,9 +61,10 @@ def _chunks(with_text: bool):
 
 
 def repeated_chunks(texts: DataFrame) -> DataFrame:
-    """(id, mark, at, length) of every repeated chunk of (id, mark, text) that is not its first occurrence.
+    """(id, mark, at, length, first) of every occurrence of the repeated chunks of (id, mark, text).
 
-    Where one line follows itself, a chunk that overlaps its first occurrence is no repetition.
+    first tells the one that stays from those to remove. Where one line follows
+    itself, a chunk that overlaps its first occurrence is no repetition.
     """
     seen = texts.select("text").mapInArrow(_chunks(False), "chunk bigint")
     repeated = saved(seen.groupBy("chunk").count().where("count > 1").select("chunk"))
@@ -70,20 +72,40 @@ def repeated_chunks(texts: DataFrame) -> DataFrame:
     spelled = saved(spelled.join(broadcast_within(repeated, repeated.count(), BROADCAST_CHUNKS), "chunk"))
     model = spelled.groupBy("chunk").agg(F.min(F.struct("id", "mark", "at", "bytes")).alias("first"))
     length = F.octet_length("bytes").cast("bigint")
-    overlaps = (F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark")) & (F.col("at") < F.col("first.at") + length)
-    return (spelled.join(model, "chunk").where((F.col("bytes") == F.col("first.bytes")) & ~overlaps)
-            .select("id", "mark", "at", length.alias("length")))
+    same_text = (F.col("id") == F.col("first.id")) & (F.col("mark") == F.col("first.mark"))
+    stays = same_text & (F.col("at") == F.col("first.at"))
+    overlaps = same_text & (F.col("at") < F.col("first.at") + length)
+    return (spelled.join(model, "chunk").where((F.col("bytes") == F.col("first.bytes")) & (stays | ~overlaps))
+            .select("id", "mark", "at", length.alias("length"), stays.alias("first")))
 
 
-def _passages(cuts: list[dict] | None) -> list[list[int]]:
+def _merged(chunks: list[dict]) -> list[list[int]]:
     """First and end byte of the passages that overlapping chunks make up, in order."""
     out: list[list[int]] = []
-    for cut in sorted(cuts or [], key=lambda c: c["at"]):
-        end = cut["at"] + cut["length"]
-        if out and cut["at"] < out[-1][1]:
+    for chunk in sorted(chunks, key=lambda c: c["at"]):
+        end = chunk["at"] + chunk["length"]
+        if out and chunk["at"] < out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:
-            out.append([cut["at"], end])
+            out.append([chunk["at"], end])
+    return out
+
+
+def _passages(chunks: list[dict] | None) -> list[tuple[int, int]]:
+    """First and end byte of the passages to remove, without the lines of chunks that stay."""
+    out, stay = [], _merged([c for c in chunks or [] if c["first"]])
+    at = 0
+    for first, end in _merged([c for c in chunks or [] if not c["first"]]):
+        while at < len(stay) and stay[at][1] <= first:
+            at += 1
+        here = at
+        while here < len(stay) and stay[here][0] < end:
+            if first < stay[here][0]:
+                out.append((first, stay[here][0] - 1))  # up to the line end before what stays
+            first = stay[here][1] + 1
+            here += 1
+        if first < end:
+            out.append((first, end))
     return out
 
 
@@ -98,7 +120,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for first, end in passages:
                     kept.append(raw[at:first])
                     at = end + 1  # with the line end after the passage
-                text = b"".join([*kept, raw[at:]]).decode()
+                left = b"".join([*kept, raw[at:]])
+                text = (left.removesuffix(b"\n") if at > len(raw) else left).decode()
             texts.append(text)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                          ["id", "text", "removed_bytes"])
@@ -113,7 +136,7 @@ def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: s
     text = F.col(text_col).cast("string")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.xxhash64(text).alias("mark"))
     cuts = (repeated_chunks(texts.where("id is not null"))
-            .groupBy("id", "mark").agg(F.collect_set(F.struct("at", "length")).alias("cuts")))
+            .groupBy("id", "mark").agg(F.collect_set(F.struct("at", "length", "first")).alias("cuts")))
     return (texts.join(cuts, ["id", "mark"], "left").select("id", "text", "cuts")
             .mapInArrow(_cut, "id bigint, text string, removed_bytes bigint").withColumnRenamed("id", id_col))
 

@@ -77,6 +77,21 @@ def test_shards_are_contiguous_and_even(documents):
     assert {(r.doc_id, r.shard) for r in placed} == {(r.id, r.shard) for r in got if (r.id or 0) > 7}
 
 
+def test_equal_texts_share_a_shard(documents):
+    rows = [(i, prose(i % 60, 40)) for i in range(600)] + [(1000 + i, "often " * 20) for i in range(900)] + [(5000, "x" * 120_000)]
+    got = byte_shards.shard_places(documents(rows), 9).collect()
+    texts, total = dict(rows), sum(r.size for r in got)
+    where: dict = {}
+    for r in got:
+        where.setdefault(texts[r.id], set()).add(r.shard)
+    assert {text[:6] for text, shards in where.items() if len(shards) > 1} == {"often "}
+    assert len({r.shard for r in got}) < 9  # one text is larger than a shard, so some shards stay empty
+    sizes = [sum(r.size for r in got if r.shard == s) for s in where["often " * 20]]
+    assert max(sizes) <= total / 9 + 2 * 10 * 300
+    placed = byte_shards.with_shards(documents(rows), 9).collect()
+    assert {(r.doc_id, r.shard) for r in placed} == {(r.id, r.shard) for r in got}
+
+
 def test_mix_reaches_targets(documents):
     rows = [(i, prose(i, 1 + i % 50), None, None if i % 7 == 0 else "s" + str(i % 3)) for i in range(2000)]
     rows += [(5000, None, None, "empty"), (None, None, None, None)]
@@ -155,10 +170,25 @@ def test_short_repeated_passages_go_whole(documents, n):
         assert got[doc].removed_bytes == sum(len("\n".join(p)) for p in passages)
 
 
-def test_first_occurrence_of_every_line_stays(documents):
+def test_first_occurrence_of_every_pair_of_lines_stays(documents):
     rows = [(1, "a\nb\nx"), (2, "a\nb\nc"), (3, "b\nc\ny"), (4, "d\nd\nd"), (5, "e\ne\ne\ne\ne"), (6, "x\ny")]
     got = {r.doc_id: r.text for r in line_chunks.without_repeated_chunks(documents(rows)).collect()}
-    assert got == {1: "a\nb\nx", 2: "c", 3: "y", 4: "d\nd\nd", 5: "e\ne\n", 6: "x\ny"}
+    assert got == {1: "a\nb\nx", 2: "b\nc", 3: "y", 4: "d\nd\nd", 5: "e\ne", 6: "x\ny"}
+
+
+def test_repeated_pairs_stand_once_and_nothing_is_lost(documents):
+    r = random.Random(4)
+    rows = [(i, "\n".join(r.choices("abcdefghij", k=r.randint(0, 12)))) for i in range(200)]
+    pairs = lambda text: set(itertools.pairwise(text.split("\n"))) if text else set()
+    seen = [p for _, t in rows for p in pairs(t)]
+    left = {x.doc_id: x for x in line_chunks.without_repeated_chunks(documents(rows)).collect()}
+    standing = {p for x in left.values() for p in pairs(x.text)}
+    assert {p for p in seen if seen.count(p) > 1} <= standing
+    assert {c for _, t in rows for c in t} == {c for x in left.values() for c in x.text}
+    for i, text in rows:
+        kept = iter(text.split("\n"))
+        assert all(line in kept for line in left[i].text.split("\n") if left[i].text)  # in order
+    assert sum(x.removed_bytes for x in left.values()) > 0.5 * sum(len(t) for _, t in rows)
 
 
 def test_languages_are_told_apart(documents):
