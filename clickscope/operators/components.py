@@ -1,8 +1,9 @@
 """Connected components of a link table, by alternating star contractions.
 
 Every step is a grouped minimum and a join, so neither links nor labels ever
-gather in one place, and a node with very many links is split by adaptive
-skew handling. Links shrink towards stars around each component's smallest
+gather in one place. The minima are stored before each join: then a node with
+very many links is split by adaptive skew handling, which leaves joins alone
+whose other side is aggregated on the spot. Links shrink towards stars around each component's smallest
 node, usually within a few steps.
 """
 
@@ -16,12 +17,12 @@ from clickscope.session import saved
 def _contract(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step on (node, other) links with node > other."""
     both = links.union(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    least = (both.groupBy("node").agg(F.min("other").alias("least"))
-             .withColumn("least", F.least("node", "least")))
+    least = saved(both.groupBy("node").agg(F.min("other").alias("least"))
+                  .withColumn("least", F.least("node", "least")))
     large = (both.where("other > node").join(least, "node")
              .select(F.col("other").alias("node"), F.col("least").alias("other")))
-    large = large.union(least.where("least < node").toDF("node", "other")).distinct()
-    lower = large.groupBy("node").agg(F.min("other").alias("least"))
+    large = saved(large.union(least.where("least < node").toDF("node", "other")).distinct())
+    lower = saved(large.groupBy("node").agg(F.min("other").alias("least")))
     small = (large.join(lower, "node").where("other > least")
              .select(F.col("other").alias("node"), F.col("least").alias("other")))
     return small.union(lower.toDF("node", "other")).distinct()

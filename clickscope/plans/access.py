@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.functions.timecols import utc_day
+from clickscope.operators.frequent import frequent_values, value_summaries
 from clickscope.operators.ingest import access_quarantine, access_requests
 from clickscope.operators.lateness import classify_windows
 from clickscope.operators.ordering import DEFAULT_BLOCK, prior_max
 from clickscope.operators.ranking import leaderboard_text, top_n
 from clickscope.operators.windows import sliding_counts, sliding_top_n, with_window_end
-from clickscope.session import use_utc
+from clickscope.session import scratch_path, use_utc
 from clickscope.sources.tables import load_table
 
 PAGE_WINDOW, PAGE_SLIDE, PAGE_TOP = "10 minutes", "5 seconds", 5
@@ -105,3 +107,22 @@ def top_client_ips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     counts = rows.groupBy("window_end", "ip").agg(F.count(F.lit(1)).alias("requests"))
     ranked = top_n(counts, ["window_end"], [F.desc("requests"), F.asc("ip")], n)
     return ranked.select("window_end", "rank", "ip", "requests")
+
+
+def store_page_summaries(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Write one summary of the requested URLs per hour into ``target``, replacing its content."""
+    rows = access_requests(access_log(spark, data_dir), ["url", "ts"]).withColumn("hour", F.date_trunc("hour", "ts"))
+    value_summaries(rows, "hour", "url").write.mode("overwrite").parquet(target)
+
+
+def top_pages_daily(spark: SparkSession, data_dir: str, n: int = 20, summaries: str | None = None) -> DataFrame:
+    """The n busiest URLs of each day, estimated from stored hourly summaries of bounded size.
+
+    ``summaries`` names a folder that ``store_page_summaries`` filled; by default it is filled first.
+    """
+    if summaries is None:
+        summaries = scratch_path(spark, "page-summaries")
+        store_page_summaries(spark, data_dir, summaries)
+    use_utc(spark)
+    days = spark.read.parquet(summaries).select(utc_day(F.col("hour")).alias("day"), "summary")
+    return frequent_values(days, "day", "url", n, "request_estimate")

@@ -44,6 +44,19 @@ BEHAVIOR_INGEST = ACCEPTED_RECORDS + """
 SELECT msg_id, user_id, item_id, category_id, behavior, ts, received_at FROM accepted
 """
 
+# Rows received, stored, rejected, repeated and late per hour of arrival.
+INGEST_COUNTS = ACCEPTED_RECORDS + """
+, seen AS (
+  SELECT b.msg_id, b.received_at, any_value(a.msg_id) IS NOT NULL AS good,
+         any_value(b.received_at > a.ts + INTERVAL 60 SECOND) AS late, count(*) AS copies
+  FROM behavior_log b LEFT JOIN accepted a ON a.msg_id = b.msg_id GROUP BY b.msg_id, b.received_at
+)
+SELECT date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end, sum(copies)::BIGINT AS received,
+       count(*) FILTER (good) AS accepted, count(*) FILTER (NOT good) AS malformed,
+       (sum(copies) - count(*))::BIGINT AS repeated, count(*) FILTER (good AND late) AS late
+FROM seen GROUP BY 1
+"""
+
 # Hour windows: end = (secs div 3600 + 1) * 3600; a view survives its hour
 # when no earlier record has an event time at or after that end.
 _HOURLY = """

@@ -182,3 +182,19 @@ def final_page_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(spark, data_dir, "access_log", lambda stream: hot_items.start_hot_pages(
         stream, hot_items.boards_to_files(out), checkpoint))
     return read_table(spark, out).select("window_end", "rank", "url", "view_count")
+
+
+def page_board_corrections(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every change of the hot-page boards while the log arrives; malformed lines go to ``quarantine``."""
+    out, bad, checkpoint = _folders(spark, "page-corrections", "malformed-lines", "page-corrections-checkpoint")
+    replay(spark, data_dir, "access_log", lambda stream: hot_items.start_page_corrections(
+        stream, hot_items.boards_to_files(out), checkpoint, quarantine=quarantine or bad))
+    return read_table(spark, out).select("as_of", "op", "window_end", "rank", "url", "view_count")
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour records received, stored, rejected, repeated and late per hour, counted by the ingest stream."""
+    table, bad, counts, checkpoint = _folders(spark, "behavior-table", "malformed-messages", "ingest-counts", "counted-checkpoint")
+    replay(spark, data_dir, "behavior_log", lambda stream: ingest.start_behavior_ingest(
+        stream, table, bad, checkpoint, counts=counts))
+    return ingest.hourly_counts(spark, counts)

@@ -4,68 +4,89 @@ Each micro-batch is parsed with the batch parsers. Accepted rows go to the
 typed table and malformed ones to a quarantine table, each keyed by the record
 id: rows whose id is already stored (a replayed or redelivered record) are
 skipped, so the tables hold one row per id however often the source repeats
-itself. Only ids within the batch's id range are looked up, and that range
-is pushed down to the parquet scan.
+itself. Stored ids are looked up in ranges, so a batch reads only the few it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.operators.ingest import (ACCESS_COLUMNS, BEHAVIOR_COLUMNS, parse_access,
                                          parse_behavior)
+from clickscope.operators.windows import with_window_end
 from clickscope.streaming.batches import read_table, write_batch
+from clickscope.streaming.known import KnownIds
 
 
-def new_keys_only(spark: SparkSession, rows: DataFrame, table: str, key: str,
-                  batch_id: int) -> DataFrame:
-    """Rows of this batch whose ``key`` no earlier batch has stored."""
-    rows = rows.dropDuplicates([key])
-    stored = read_table(spark, table, before=batch_id)
-    if stored is None:
-        return rows
-    bounds = rows.agg(F.min(key), F.max(key)).first()
-    if bounds[0] is None:
-        return rows
-    known = stored.where(F.col(key).between(bounds[0], bounds[1])).select(key)
-    return rows.join(known, key, "left_anti")
+COUNTS = ["received", "accepted", "malformed", "repeated", "late"]
+
+
+def _tallied(rows: DataFrame, column: str, late: Column | None = None) -> DataFrame:
+    """(window_end, received, accepted, malformed, late) per hour of arrival, counting rows in one column."""
+    hours = with_window_end(rows, "received_at", "1 hour").groupBy("window_end")
+    late = F.count_if(late) if late is not None else F.lit(0)
+    return hours.agg(*[F.count("*").alias(c) if c == column else F.lit(0).alias(c)
+                       for c in ("received", "accepted", "malformed")], late.alias("late"))
 
 
 def keyed_ingest_batch(parse: Callable[[DataFrame], DataFrame], key: str,
                        columns: list[str], raw_columns: list[str], table: str,
-                       quarantine: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function storing accepted and malformed rows by key."""
+                       quarantine: str, known: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                       counts: str | None = None, late_after: str = "60 seconds"):
+    """A ``foreachBatch`` function storing accepted and malformed rows by key.
+
+    With ``counts``, a batch table of that name gets the batch's rows per hour of
+    arrival, counted from the rows being written.
+    """
+    stored, rejected = KnownIds(f"{known}/stored", key), KnownIds(f"{known}/rejected", key)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = parse(batch).persist()
+        good = stored.unseen(parsed.where(F.col("accepted")), batch_id).persist()
+        bad = rejected.unseen(parsed.where(~F.col("accepted")), batch_id).persist()
         try:
-            good = parsed.where(F.col("accepted")).select(*columns)
-            good = new_keys_only(spark, good, table, key, batch_id)
-            if transform is not None:
-                good = transform(good)
-            write_batch(good, table, batch_id)
-            bad = parsed.where(~F.col("accepted")).select(*raw_columns)
-            write_batch(new_keys_only(spark, bad, quarantine, key, batch_id), quarantine, batch_id)
+            typed = good.select(*columns)
+            write_batch(typed if transform is None else transform(typed), table, batch_id)
+            write_batch(bad.select(*raw_columns), quarantine, batch_id)
+            if counts is not None:
+                late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late_after}")
+                write_batch(_tallied(parsed, "received").union(_tallied(good, "accepted", late))
+                            .union(_tallied(bad, "malformed")), counts, batch_id)
+            stored.add(good, batch_id)
+            rejected.add(bad, batch_id)
         finally:
-            parsed.unpersist()
+            for rows in (bad, good, parsed):
+                rows.unpersist()
     return handle
 
 
+def hourly_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Rows per hour of arrival over all batches: received, accepted, malformed, repeated and late."""
+    table = read_table(spark, counts)
+    if table is None:
+        return spark.createDataFrame([], "window_end timestamp, " + ", ".join(f"{c} bigint" for c in COUNTS))
+    sums = table.groupBy("window_end").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS if c != "repeated"])
+    repeated = F.col("received") - F.col("accepted") - F.col("malformed")
+    return sums.withColumn("repeated", repeated).select("window_end", *COUNTS)
+
+
 def start_behavior_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
                           transform: Callable[[DataFrame], DataFrame] | None = None,
-                          available_now: bool = True, interval: str = "10 seconds"
-                          ) -> StreamingQuery:
+                          available_now: bool = True, interval: str = "10 seconds",
+                          counts: str | None = None, late_after: str = "60 seconds") -> StreamingQuery:
     """Stream behaviour messages into a typed table keyed by msg_id.
 
     ``transform`` (for example a side-table enrichment) is applied to the new
-    accepted rows before they are stored.
+    accepted rows before they are stored. With ``counts``, the rows of each batch
+    are also counted per hour of arrival (``hourly_counts`` sums them up); a record
+    is late if it arrives more than ``late_after`` after its event time.
     """
-    handle = keyed_ingest_batch(parse_behavior, "msg_id", BEHAVIOR_COLUMNS,
-                                ["msg_id", "value"], table, quarantine, transform)
+    handle = keyed_ingest_batch(parse_behavior, "msg_id", BEHAVIOR_COLUMNS, ["msg_id", "value"], table, quarantine,
+                                f"{checkpoint.rstrip('/')}/known-ids", transform, counts, late_after)
     return _start(stream, handle, checkpoint, available_now, interval)
 
 
@@ -73,7 +94,7 @@ def start_access_ingest(stream: DataFrame, table: str, quarantine: str, checkpoi
                         available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Stream access-log lines into a typed table keyed by log_id."""
     handle = keyed_ingest_batch(parse_access, "log_id", ACCESS_COLUMNS,
-                                ["log_id", "line"], table, quarantine)
+                                ["log_id", "line"], table, quarantine, f"{checkpoint.rstrip('/')}/known-ids")
     return _start(stream, handle, checkpoint, available_now, interval)
 
 

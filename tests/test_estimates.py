@@ -18,6 +18,37 @@ def test_sketch_estimates_within_five_percent(spark, dataset):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_daily_pages_lie_within_their_error(spark, dataset):
+    from clickscope.plans import access
+
+    rows = access.ingest(spark, dataset).groupBy(F.to_date("ts").alias("day"), "url").count().collect()
+    exact: dict = {}
+    for r in rows:
+        exact.setdefault(r.day, {})[r.url] = r["count"]
+    got: dict = {}
+    for r in access.top_pages_daily(spark, dataset).collect():
+        got.setdefault(r.day, []).append(r)
+    assert got.keys() == exact.keys()
+    for day, urls in exact.items():
+        board, error = sorted(got[day], key=lambda r: r.rank), max(1, 0.0002 * sum(urls.values()))
+        last = sorted(urls.values(), reverse=True)[:20][-1] if len(urls) >= 20 else 0
+        assert [r.rank for r in board] == list(range(1, min(20, len(urls)) + 1)) and len({r.url for r in board}) == len(board)
+        assert all(abs(r.request_estimate - urls[r.url]) <= error and urls[r.url] >= last - 2 * error for r in board)
+        assert {u for u, n in urls.items() if n > last + 2 * error} <= {r.url for r in board}
+
+
+def test_frequent_values_survive_a_flood_of_unique_ones(spark):
+    from clickscope.operators.frequent import frequent_values, value_summaries
+
+    rows = spark.range(60_000).selectExpr(
+        "id % 6 AS hour", "CASE WHEN id % 10 = 0 THEN concat('/hot/', id % 3) WHEN id = 7 THEN null ELSE concat('/scan/', id) END AS url")
+    exact = {r.url: r.n for r in rows.where("url like '/hot/%'").groupBy("url").agg(F.count("*").alias("n")).collect()}
+    days = value_summaries(rows, "hour", "url", tracked=384).select(F.lit(1).alias("day"), "summary")
+    got = {r.url: r.n for r in frequent_values(days, "day", "url", 3, "n", tracked=384).collect()}
+    error = 60_000 * 3.5 / 512
+    assert got.keys() == exact.keys() and all(abs(got[u] - exact[u]) <= error for u in exact)
+
+
 def test_daily_sketch_rollup_within_five_percent(spark, dataset):
     views = behavior.page_views(behavior.behavior_log(spark, dataset), ["user_id", "ts"])
     exact = {r.day: r.n for r in views.groupBy(F.to_date("ts").alias("day"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickscope.plans import (access_sql, behavior_sql, catalog_sql, members_sql, monitoring, replays, search,
+from clickscope.plans import (access, access_sql, behavior_sql, catalog_sql, members_sql, monitoring, replays, search,
                               search_sql)
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -16,6 +17,7 @@ STREAMED = {
     replays.closed_hour_visitors: behavior_sql.UNIQUE_VISITORS_CLOSED_HOURS,
     replays.behavior_table: behavior_sql.BEHAVIOR_INGEST,
     replays.enriched_behavior: catalog_sql.BEHAVIOR_PRODUCT_ENRICHMENT,
+    replays.ingest_counts: behavior_sql.INGEST_COUNTS,
     replays.access_table: access_sql.ACCESS_LOG_INGEST,
     replays.members_in_database: members_sql.MEMBER_RECORDS_TO_TABLE,
     replays.lines_by_minute: search_sql.TIME_BUCKETED_LINE_SINK,
@@ -29,6 +31,24 @@ def test_replayed_log_matches_sql(spark, sf001, job):
     assert_same_rows(job(spark, sf001), duckdb_result(sf001, STREAMED[job]))
 
 
+def test_corrections_keep_boards_right_at_every_step(spark, sf0001, tmp_path):
+    changes = replays.page_board_corrections(spark, sf0001).collect()
+    log, shown = access.access_log(spark, sf0001), {}
+    steps = sorted({c.as_of for c in changes})
+    assert len(steps) > 1
+    for as_of in steps:
+        now = [c for c in changes if c.as_of == as_of]
+        for c in (c for c in now if c.op == "withdraw"):
+            assert shown.pop((c.window_end, c.rank)) == (c.url, c.view_count)
+        for c in (c for c in now if c.op == "add"):
+            assert shown.setdefault((c.window_end, c.rank), (c.url, c.view_count)) == (c.url, c.view_count)
+        part = str(tmp_path / str(as_of))
+        log.where(log.log_id <= as_of).write.parquet(f"{part}/access_log.parquet")
+        newest = access.ingest(spark, part).agg(F.max("ts")).first()[0]
+        due = access.hot_pages(spark, part).where(F.col("window_end") + F.expr("INTERVAL 1 SECOND") <= F.lit(newest))
+        assert shown == {(r.window_end, r.rank): (r.url, r.view_count) for r in due.collect()}
+
+
 def test_alert_streams_equal_batch_definitions(spark, sf001):
     for stream, batch in ((replays.login_alerts, monitoring.login_alerts_batch),
                           (replays.order_alerts, monitoring.order_alerts_batch)):

@@ -136,6 +136,25 @@ def test_state_log_stores_changes_and_drops_old_versions(spark, tmp_path):
     assert sorted(os.listdir(tmp_path / "log")) == [f"batch_id={v}" for v in (2, 3, 5, 6, 7)]
 
 
+def test_only_touched_id_ranges_are_read(spark, tmp_path):
+    import os
+
+    from clickscope.streaming.known import KnownIds
+
+    known = KnownIds(str(tmp_path / "ids"), "id", width=10)
+    frame = lambda ids: spark.createDataFrame([(i,) for i in ids], "id bigint")
+    new = lambda ids, batch: sorted(r.id for r in known.unseen(frame(ids), batch).collect())
+    assert new([1, 1, 25], 0) == [1, 25]
+    known.add(frame([1, 25]), 0)
+    known.add(frame([2, 11, -3]), 1)
+    assert new([1, 2, 3, -3, 99], 2) == [3, 99]
+    assert new([2, 11], 1) == [2, 11]  # the same batch again
+    known.add(frame([2, 11, -3]), 1)
+    assert new([11, 12], 2) == [12] and new([], 2) == []
+    os.rename(tmp_path / "ids" / "id_range=2", tmp_path / "away")
+    assert new([1, 12], 2) == [12]
+
+
 def test_last_login_failures_alert_once(spark, tmp_path):
     from clickscope.streaming import monitors
 
