@@ -213,23 +213,24 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = saved(texts.mapInArrow(_sketch(k), _SKETCH))
     whole = ["n_shingles", "set_a", "set_b"]
-    sets = (sketches.where("n_shingles > 0 and id is not null")
-            .groupBy(*whole).agg(F.min("id").alias("first")))
+    # Grouped sides are stored before they are joined, so that joins on hot keys can be split.
+    sets = saved(sketches.where("n_shingles > 0 and id is not null")
+                 .groupBy(*whole).agg(F.min("id").alias("first")))
     copies = sketches.where("id is not null").join(sets, whole).select("id", "first")
     single = saved(sketches.join(sets.withColumnRenamed("first", "id"), ["id", *whole], "left_semi")
                    .dropDuplicates(["id", *whole]))
 
     most = most_differences(percent / 100)
     bands = single.select("id", F.explode("bands").alias("grp"))
-    shared = (bands.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1")
-              .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    shared = saved(bands.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("grp", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     buckets = bands.join(shared, "grp").join(single.select("id", "bits"), "id")
     likely = _in_blocks(buckets).mapInArrow(_likely(most), "a bigint, b bigint")
 
     families = connected_components(likely).toDF("id", "grp")
     blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
     members = saved(families.join(single.select("id", "n_shingles", "bits"), "id"))
-    sizes = members.groupBy("grp").agg(F.ceil(blocks).alias("blocks"))
+    sizes = saved(members.groupBy("grp").agg(F.ceil(blocks).alias("blocks")))
     ids = broadcast_within(members.select("id").distinct(), members.count(), BROADCAST_IDS)
     full = members.drop("n_shingles").join(sizes, "grp").join(texts.join(ids, "id", "left_semi"), "id")
     links = _in_blocks(full).mapInArrow(_confirmed(most, percent, k), "a bigint, b bigint")
