@@ -31,16 +31,15 @@ READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
             "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 #: Word beginnings of these many bytes are features, beside whole words.
 PREFIXES = (4, 5, 6, 7)
-#: A feature marks toxicity if at least so many toxic documents have it, and at most this share of those that have it are clean.
-LEAST_DOCS, MOST_CLEAN = 8, 0.05
+#: A feature marks toxicity if at least so many toxic documents have it, at least this share of them, and for each of
+#: those at most so many clean ones. The share bounds the model: a text's features divided by it, however many labels there are.
+LEAST_DOCS, LEAST_SHARE, MOST_CLEAN = 4, 0.001, 0.1
 #: Log odds that the features of a text must add up to before it counts as toxic.
 EVIDENCE = 4.5
 #: Texts lower-cased at once, to bound a worker's memory.
 TEXTS_AT_ONCE = 256
-#: Most features of the model; those in most toxic documents stay.
-MODEL_FEATURES = 200_000
 #: Letters of a word looked for among spaced-out letters: at least and at most.
-SPACED_WORD = (4, 24)
+SPACED_WORD = (3, 24)
 #: Most label rows that are broadcast; beyond it texts and labels are shuffled.
 BROADCAST_LABELS = 1_000_000
 
@@ -213,13 +212,14 @@ def _count_features(costs: np.ndarray):
     return run
 
 
-def fit_markers(labelled: DataFrame, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted features that mark toxic texts and their log odds, from all rows (text, toxic 0 or 1)."""
+def fit_markers(labelled: DataFrame, costs: np.ndarray, toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted features that mark toxic texts and their log odds, from all rows (text, toxic 0 or 1), `toxic` of them 1."""
+    least = max(LEAST_DOCS, LEAST_SHARE * toxic)
     counts = (labelled.select("text", F.col("toxic").cast("bigint"))
               .mapInArrow(_count_features(costs), "feature bigint, toxic bigint, clean bigint")
               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where((F.col("toxic") >= LEAST_DOCS) & (F.col("clean") <= MOST_CLEAN * F.col("toxic")))
-              .orderBy(F.desc("toxic"), "feature").limit(MODEL_FEATURES).toPandas().sort_values("feature"))
+              .where((F.col("toxic") >= least) & (F.col("clean") <= MOST_CLEAN * F.col("toxic")))
+              .toPandas().sort_values("feature"))
     odds = np.log((counts.toxic.to_numpy(dtype=float) + 0.5) / (counts.clean.to_numpy(dtype=float) + 0.5))
     return counts.feature.to_numpy(dtype=np.int64), odds
 
@@ -248,7 +248,8 @@ def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame, id_col: str, te
     known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
              .agg(F.max(label_col).alias("toxic")).where("id is not null"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    markers, odds = fit_markers(texts.join(broadcast_within(known, labels.count(), BROADCAST_LABELS), "id"), costs)
+    n, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    markers, odds = fit_markers(texts.join(broadcast_within(known, n, BROADCAST_LABELS), "id"), costs, toxic)
     schema = StructType([*rows.schema.fields, StructField("score", DoubleType())])
     return rows.mapInArrow(_score(costs, markers, odds, len(rows.columns) - 1), schema)
 
@@ -259,7 +260,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     labels holds (id, 0 or 1) of the documents to learn from; rows with a null
     label or id are skipped. Null, empty and wordless texts score low, and so
-    does everything when no labelled document is toxic. Ids may be null or
+    does everything when no word or word beginning is in four toxic documents. Ids may be null or
     repeated; each row is scored by its text alone.
     """
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
