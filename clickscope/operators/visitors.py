@@ -41,6 +41,27 @@ def bitmap_visitor_counts(views: DataFrame, bits: int = DEFAULT_BITS) -> DataFra
             .agg(F.countDistinct(visitor_offset(F.col("user_id"), bits)).alias("uv_count")))
 
 
+def visitor_bitmaps(viewers: DataFrame, group_col: str = "window_end", bits: int = DEFAULT_BITS) -> DataFrame:
+    """(group, bucket, bitmap): the positions of each group's ``user_id`` values, packed 32,768 to a row.
+
+    A group takes at most ``bits`` / 8 bytes, however many visitors it has, and
+    bitmaps of several groups merge into those of a longer span.
+    """
+    place = visitor_offset(F.col("user_id"), bits) + 1  # buckets count from 1
+    return (viewers.select(group_col, F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("_bit"))
+            .groupBy(group_col, "bucket").agg(F.bitmap_construct_agg("_bit").alias("bitmap")))
+
+
+def merged_bitmaps(bitmaps: DataFrame, group_col: str = "window_end") -> DataFrame:
+    """One bitmap per group and bucket from several."""
+    return bitmaps.groupBy(group_col, "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+
+
+def bitmap_counts(bitmaps: DataFrame, group_col: str = "window_end") -> DataFrame:
+    """(group, uv_count): distinct positions, from any bitmaps of each group."""
+    return merged_bitmaps(bitmaps, group_col).groupBy(group_col).agg(F.sum(F.bitmap_count("bitmap")).alias("uv_count"))
+
+
 def running_bitmap_visitors(views: DataFrame, order_col: str = "msg_id",
                             bits: int = DEFAULT_BITS) -> DataFrame:
     """Per view: the window's count of distinct bitmap positions among views

@@ -187,7 +187,7 @@ def final_page_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_board_corrections(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Every change of the hot-page boards while the log arrives; malformed lines go to ``quarantine``."""
     out, bad, checkpoint = _folders(spark, "page-corrections", "malformed-lines", "page-corrections-checkpoint")
-    replay(spark, data_dir, "access_log", lambda stream: hot_items.start_page_corrections(
+    replay(spark, data_dir, "access_log", lambda stream: pages.start_page_corrections(
         stream, hot_items.boards_to_files(out), checkpoint, quarantine=quarantine or bad))
     return read_table(spark, out).select("as_of", "op", "window_end", "rank", "url", "view_count")
 

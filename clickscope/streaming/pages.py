@@ -1,76 +1,75 @@
-"""Early, revisable hot-page boards.
-
-Requests are counted per URL over 10-minute windows sliding every 5 seconds
-by Spark's streaming aggregation, with a watermark of 1 s disorder plus 60 s
-allowed lateness. In update mode every micro-batch yields the counts it
-changed, including corrections from late requests. The job keeps the current
-counts of windows that are still open, re-ranks every window the batch
-touched and writes those windows' new boards; the newest board of a window is
-its current ranking, and it stops changing once the watermark passes it.
+"""Hot-page boards that are shown early and corrected while late requests arrive.
+
+Both jobs count as the final boards do: by window, with 1 s disorder and 60 s
+lateness. One stores a window's whole board each time it changes. The other
+stores the changes alone, as a log that keeps a consumer's copy right.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from clickscope.functions.timecols import duration_micros
-from clickscope.operators.ingest import parse_access
-from clickscope.operators.ranking import top_n
-from clickscope.streaming.batches import read_batch, read_table, write_batch
+from clickscope.streaming.batches import read_table
+from clickscope.streaming.hot_items import (HOT_PAGES, BoardSpec, Step, boards_to_files, ranked_boards,
+                                            start_boards)
+
+
+def revised_boards(step: Step, spec: BoardSpec) -> DataFrame:
+    """The whole boards of the windows whose ranking or counts a batch changes."""
+    boards = ranked_boards(step.counts, spec)
+    changed = boards.subtract(ranked_boards(step.held, spec)).select("window_end").distinct()
+    return boards.join(changed, "window_end")
+
+
+def board_corrections(disorder: str) -> Callable[[Step, BoardSpec], DataFrame]:
+    """What a batch changes on the boards shown so far, as rows to withdraw and to add.
 
-COUNTS_SCHEMA = StructType([StructField("window_end", TimestampType()),
-                            StructField("url", StringType()),
-                            StructField("view_count", LongType())])
-CLOCK_SCHEMA = StructType([StructField("newest_us", LongType())])
+    A board is shown from the moment the newest event time is ``disorder`` past
+    its window. Columns: as_of (largest arrival id read), op, and those of boards.
+    """
+    shown_from = F.col("window_end") + F.expr(f"INTERVAL {duration_micros(disorder)} MICROSECONDS")
+
+    def report(step: Step, spec: BoardSpec) -> DataFrame:
+        read = step.batch.agg(F.max(spec.id_col)).first()[0]
+        as_of = max((i for i in (read, *step.after.offsets.values()) if i is not None), default=None)
+        old = ranked_boards(step.held.where(step.before.passed(shown_from)), spec)
+        new = ranked_boards(step.counts.where(step.after.passed(shown_from)), spec)
+        changes = (old.subtract(new).withColumn("op", F.lit("withdraw"))
+                   .union(new.subtract(old).withColumn("op", F.lit("add"))))
+        return changes.select(F.lit(as_of).cast("bigint").alias("as_of"), "op", *new.columns)
+    return report
+
+
+def _pages(n: int, size: str, slide: str, horizon: str) -> BoardSpec:
+    return BoardSpec(**{**HOT_PAGES.__dict__, "n": n, "size": size, "slide": slide, "horizon": horizon})
 
 
 def start_page_board_updates(lines: DataFrame, boards: str, checkpoint: str, n: int = 5,
-                             size: str = "10 minutes", slide: str = "5 seconds",
-                             disorder: str = "1 second", lateness: str = "60 seconds",
-                             available_now: bool = True, interval: str = "5 seconds"
-                             ) -> StreamingQuery:
-    """Run the revisable hot-pages job on a stream of raw access-log rows."""
-    horizon_us = duration_micros(disorder) + duration_micros(lateness)
-    requests = (parse_access(lines).where(F.col("accepted")).select("url", "ts")
-                .withWatermark("ts", f"{horizon_us // 1_000_000} seconds"))
-    counts = (requests.groupBy(F.window("ts", size, slide), "url")
-              .agg(F.count(F.lit(1)).alias("view_count"))
-              .select(F.col("window.end").alias("window_end"), "url", "view_count"))
-    state = f"{checkpoint.rstrip('/')}/open-counts"
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        held = read_batch(spark, f"{state}/counts", batch_id - 1, COUNTS_SCHEMA)
-        clock = read_batch(spark, f"{state}/clock", batch_id - 1, CLOCK_SCHEMA).first()
-        changed = changed.persist()
-        try:
-            touched = changed.select("window_end").distinct()
-            kept = held.join(changed.select("window_end", "url"), ["window_end", "url"], "left_anti")
-            current = kept.unionByName(changed.select(*COUNTS_SCHEMA.fieldNames()))
-            ranked = top_n(current.join(touched, "window_end"), ["window_end"],
-                           [F.desc("view_count"), F.asc("url")], n)
-            write_batch(ranked.select("window_end", "rank", "url", "view_count"), boards, batch_id)
-            newest = changed.agg(F.max(F.unix_micros("window_end"))).first()[0]
-            previous = None if clock is None else clock["newest_us"]
-            newest = max([v for v in (previous, newest) if v is not None], default=None)
-            if newest is not None:
-                # A window closes for good once the watermark passes its end.
-                limit = F.timestamp_micros(F.lit(newest)) - F.expr(
-                    f"INTERVAL {duration_micros(size) + horizon_us} MICROSECONDS")
-                current = current.where(F.col("window_end") > limit)
-            write_batch(current, f"{state}/counts", batch_id)
-            write_batch(spark.createDataFrame([(newest,)], CLOCK_SCHEMA), f"{state}/clock", batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval)
-    return writer.start()
+                             size: str = "10 minutes", slide: str = "5 seconds", horizon: str = "61 seconds",
+                             available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
+    """Store the board of every window in the batch table ``boards`` each time a batch changes it.
+
+    Boards appear with their window's first request and are final once the newest
+    event time is ``horizon`` past its end. ``current_boards`` reads the newest ones.
+    """
+    return start_boards(lines, boards_to_files(boards), checkpoint, _pages(n, size, slide, horizon), available_now,
+                        interval, report=revised_boards)
+
+
+def start_page_corrections(stream: DataFrame, deliver: Callable[[DataFrame, int], None], checkpoint: str,
+                           n: int = 5, size: str = "10 minutes", slide: str = "5 seconds",
+                           disorder: str = "1 second", horizon: str = "61 seconds", available_now: bool = True,
+                           interval: str = "5 seconds", quarantine: str | None = None) -> StreamingQuery:
+    """Hot-page boards as a log of corrections: each batch gives the rows to withdraw from the
+    boards shown so far and the rows to add. Applied in order of as_of, withdrawals first, they
+    keep a copy of the boards right while late requests still change them."""
+    return start_boards(stream, deliver, checkpoint, _pages(n, size, slide, horizon), available_now, interval,
+                        quarantine, board_corrections(disorder))
 
 
 def current_boards(spark: SparkSession, boards: str) -> DataFrame:

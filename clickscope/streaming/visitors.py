@@ -2,8 +2,8 @@
 
 The live job keeps a keyed result table. An hour's count is the number of distinct one-hash bitmap positions of its
 surviving page views (the zero-disorder rule in msg_id order, as in the batch
-job). Each micro-batch finds the (hour, position) pairs it sets for the first
-time, adds them to the hours still open, and writes the changed hours' new
+job). Positions are kept as packed bitmaps, at most 64 MiB an hour. Each
+micro-batch merges its own into those it touches, and writes the changed hours' new
 counts into its own partition of the result table; readers take the newest
 row per hour. The exact job stores one row per hour, when the hour closes.
 Positions and viewers of an hour are kept only while it is open: once the
@@ -15,18 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType, TimestampType
 
-from clickscope.functions.hashing import DEFAULT_BITS, visitor_offset
+from clickscope.functions.hashing import DEFAULT_BITS
 from clickscope.operators.ingest import behavior_quarantine
+from clickscope.operators.visitors import merged_bitmaps, visitor_bitmaps
 from clickscope.operators.windows import counted_in_tumbling, with_window_end
 from clickscope.streaming.batches import latest_per_key, read_batch, read_table, write_batch
 from clickscope.streaming.hot_items import (advance_progress, new_records, read_progress,
                                             write_progress)
 from clickscope.streaming.state import StateLog
 
-POSITIONS_SCHEMA = StructType([StructField("window_end", TimestampType()),
-                               StructField("pos", LongType())])
+BITMAPS_SCHEMA = StructType([StructField("window_end", TimestampType()),
+                             StructField("bucket", LongType()),
+                             StructField("bitmap", BinaryType())])
 VIEWERS_SCHEMA = StructType([StructField("window_end", TimestampType()),
                              StructField("user_id", LongType())])
 COUNTS_SCHEMA = StructType([StructField("window_end", TimestampType()),
@@ -41,17 +43,21 @@ def surviving_viewers(records: DataFrame) -> DataFrame:
 
 
 def visitor_batch(state: str, result: str, bits: int):
-    log = StateLog(f"{state}/positions", POSITIONS_SCHEMA, lambda rows: rows)
+    log = StateLog(f"{state}/bitmaps", BITMAPS_SCHEMA, merged_bitmaps)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         progress = read_progress(spark, state, batch_id)
         records = new_records(batch, progress).persist()
-        pairs = surviving_viewers(records).select(
-            "window_end", visitor_offset(F.col("user_id"), bits).alias("pos")).distinct()
-        first_seen = pairs.join(log.rows_after(spark, batch_id - 1), ["window_end", "pos"], "left_anti").persist()
+        fresh = visitor_bitmaps(surviving_viewers(records), bits=bits).persist()
         try:
-            gained = first_seen.groupBy("window_end").agg(F.count(F.lit(1)).alias("_new"))
+            held = log.rows_after(spark, batch_id - 1).join(fresh, ["window_end", "bucket"], "left_semi")
+            both = (held.withColumn("_held", F.lit(True)).unionByName(fresh.withColumn("_held", F.lit(False)))
+                    .groupBy("window_end", "bucket").agg(
+                        F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("_now"),
+                        F.bitmap_count(F.expr("bitmap_or_agg(bitmap) FILTER (WHERE _held)")).alias("_before")))
+            gained = (both.groupBy("window_end").agg(F.sum(F.col("_now") - F.coalesce("_before", F.lit(0))).alias("_new"))
+                      .where("_new > 0"))
             counts = read_batch(spark, f"{state}/open-counts", batch_id - 1, COUNTS_SCHEMA)
             updated = (gained.join(counts, "window_end", "left")
                        .select("window_end", (F.coalesce("uv_count", F.lit(0)) + F.col("_new"))
@@ -62,11 +68,11 @@ def visitor_batch(state: str, result: str, bits: int):
             all_counts = (counts.join(updated.withColumnRenamed("uv_count", "_u"), "window_end",
                                       "full_outer")
                           .select("window_end", F.coalesce("_u", "uv_count").alias("uv_count")))
-            log.write(first_seen, batch_id, needed=still_open)
+            log.write(fresh, batch_id, needed=still_open)
             write_batch(all_counts.where(still_open), f"{state}/open-counts", batch_id)
             write_progress(spark, new_progress, state, batch_id)
         finally:
-            first_seen.unpersist()
+            fresh.unpersist()
             records.unpersist()
     return handle
 

@@ -250,3 +250,18 @@ def test_utc_helpers_ignore_the_session_zone(spark):
     assert row.day == dt.date(2024, 3, 4)
     assert row.text == "2024-03-04 02:30:00"
     assert row.end == 1709521200
+
+
+def test_hourly_bitmaps_merge_into_days(spark):
+    from clickscope.functions.hashing import visitor_offset
+    from clickscope.operators import visitors
+
+    views = spark.range(9000).selectExpr("id % 5 AS window_end", "id % 5 DIV 3 AS day", "(id * 7919) % 2500 AS user_id")
+    bits = 1 << 17
+    expect = lambda col: {r[0]: r[1] for r in views.groupBy(col).agg(
+        F.countDistinct(visitor_offset(F.col("user_id"), bits))).collect()}
+    hours = visitors.visitor_bitmaps(views, bits=bits)
+    assert hours.groupBy("window_end").count().agg(F.max("count")).first()[0] <= bits / 32768
+    assert {r.window_end: r.uv_count for r in visitors.bitmap_counts(hours).collect()} == expect("window_end")
+    days = hours.withColumn("day", F.floor(F.col("window_end") / 3))
+    assert {r.day: r.uv_count for r in visitors.bitmap_counts(days, "day").collect()} == expect("day")

@@ -62,11 +62,7 @@ def test_live_word_counts_add_up(spark, sf001):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_revisable_page_boards_are_rankings(spark, sf001):
-    boards = {}
-    for row in replays.page_board_updates(spark, sf001).collect():
-        boards.setdefault(row.window_end, []).append(row)
-    for board in boards.values():
-        board.sort(key=lambda r: r.rank)
-        assert [r.rank for r in board] == list(range(1, len(board) + 1)) and len(board) <= 5
-        assert all(a.view_count >= b.view_count for a, b in zip(board, board[1:]))
+def test_newest_page_boards_match_sql(spark, sf001):
+    boards = replays.page_board_updates(spark, sf001).persist()
+    assert boards.select("revision").distinct().count() > 1
+    assert_same_rows(boards.drop("revision"), duckdb_result(sf001, access_sql.HOT_PAGES))

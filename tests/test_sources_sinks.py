@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,27 @@ def test_behavior_messages_keep_offset_order(spark):
         assert from_partition_1 in ([], ["a", "c"])
 
 
+def test_published_log_keeps_partitions_and_order(spark, tmp_path):
+    from clickscope.plans.exports import publish_behavior_log
+    from clickscope.sources.tables import SCHEMAS
+
+    # Made-up messages of two topic partitions; one is delivered twice and one has no value.
+    rows = [(i, i % 2, i // 2, dt.datetime(2024, 3, 4), None if i == 5 else f"m{i}") for i in range(20)]
+    spark.createDataFrame([*rows[::-1], rows[3]], SCHEMAS["behavior_log"]).write.parquet(str(tmp_path / "behavior_log.parquet"))
+    sent = []
+
+    def send(messages, servers, topic, **options):
+        sent.append((servers, topic, options))
+        messages.write.json(str(tmp_path / "topic"))
+
+    publish_behavior_log(spark, str(tmp_path), "broker:9092", "behavior", send, acks="all")
+    assert sent == [("broker:9092", "behavior", {"acks": "all"})]
+    files = [json.loads(line) for f in sorted((tmp_path / "topic").glob("*.json")) for line in f.read_text().splitlines()]
+    for partition in (0, 1):
+        values = [m["value"] for m in files if m["partition"] == partition]
+        assert values == [f"m{i}" for i in range(20) if i % 2 == partition and i != 5]
+
+
 def test_console_sink_prints_every_row(spark, capsys):
     rows = spark.createDataFrame([(i, None if i == 2 else f"v{i}") for i in range(5)], "k int, v string")
     write_results(rows.repartition(3), "console")
