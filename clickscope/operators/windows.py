@@ -18,7 +18,9 @@ costs a large hash aggregation, so counting goes another way:
 
 A key's step table has at most two rows per pane of the time range, however
 many rows the key has, so ordering it per key stays small even for a key that
-holds a large share of the data.
+holds a large share of the data. ``partitions`` says over how many tasks the
+keys are dealt out. ``partitions_for`` finds a number that grows with the
+table, so the rows that one task holds in memory do not.
 
 A lateness rule is given as ``not_before``: a column holding, per row, a time
 that a window's end must exceed for the row to count in that window (null
@@ -34,8 +36,17 @@ from pyspark.sql import functions as F
 from clickscope.functions.timecols import duration_micros, floor_div, from_micros, micros
 
 
+#: Rows of the counted table for which one task holds the steps in memory.
+ROWS_PER_TASK = 250_000
+
+
+def partitions_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Partitions for counting a stored table; its rows are counted without reading any column."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows_per_task))
+
+
 def count_runs(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str,
-               not_before: Column | None = None) -> tuple[DataFrame, int]:
+               not_before: Column | None = None, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Per key, constant runs of its sliding-window count.
 
     Returns (runs, slide_us). A run row (*keys, _at, _until, _level) says the
@@ -62,7 +73,7 @@ def count_runs(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: st
     # One shuffle by key serves both the step merge and the running sum; a
     # key has at most two steps per pane, however many rows it has.
     merged = (steps.select(*keys, F.col("_step.at").alias("_at"), F.col("_step.by").alias("_by"))
-              .repartition(*keys).groupBy(*keys, "_at").agg(F.sum("_by").alias("_by")))
+              .repartition(*([partitions] if partitions else []), *keys).groupBy(*keys, "_at").agg(F.sum("_by").alias("_by")))
     by_window = Window.partitionBy(*keys).orderBy("_at")
     runs = merged.select(
         *keys, "_at",
@@ -79,19 +90,20 @@ def _expand(runs: DataFrame, keys: list[str], slide_us: int, count_col: str) ->
 
 
 def sliding_counts(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str,
-                   count_col: str = "view_count", not_before: Column | None = None) -> DataFrame:
+                   count_col: str = "view_count", not_before: Column | None = None,
+                   partitions: int | None = None) -> DataFrame:
     """Rows per (window_end, *keys) over sliding windows; no row for empty windows.
 
     Output columns: window_end, *keys, ``count_col`` (BIGINT).
     """
-    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before)
+    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before, partitions)
     return _expand(runs, keys, slide_us, count_col)
 
 
 def sliding_top_n(df: DataFrame, keys: list[str], ts_col: str, size: str, slide: str, n: int,
                   count_col: str = "view_count", not_before: Column | None = None,
-                  block_windows: int | None = None, group_cols: list[str] | None = None
-                  ) -> DataFrame:
+                  block_windows: int | None = None, group_cols: list[str] | None = None,
+                  partitions: int | None = None) -> DataFrame:
     """The n keys with the highest counts in every sliding window (and group),
     ties broken by the ranked keys ascending:
     window_end, *group_cols, rank, *ranked keys, ``count_col``.
@@ -108,7 +120,7 @@ def sliding_top_n(df: DataFrame, keys: list[str], ts_col: str, size: str, slide:
     """
     from clickscope.operators.ranking import top_n
 
-    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before)
+    runs, slide_us = count_runs(df, keys, ts_col, size, slide, not_before, partitions)
     width = block_windows or max(duration_micros(size) // duration_micros(slide), 1)
     first_block, last_block = floor_div(F.col("_at"), width), floor_div(F.col("_until") - 1, width)
     pieces = runs.select(*keys, "_at", "_until", "_level",
@@ -124,6 +136,8 @@ def sliding_top_n(df: DataFrame, keys: list[str], ts_col: str, size: str, slide:
     full = presence.where(F.col("_covered") == width)
     bound = (top_n(full, ["_blk", *groups], [F.desc("_floor")], n, "_pos")
              .where(F.col("_pos") == n).select("_blk", *groups, F.col("_floor").alias("_bound")))
+    if not groups:  # one row per block of the time range, so the runs can stay where they are
+        bound = F.broadcast(bound)
     candidates = (pieces.join(bound, ["_blk", *groups], "left")
                   .where(F.col("_bound").isNull() | (F.col("_level") >= F.col("_bound")))
                   .drop("_bound", "_blk"))

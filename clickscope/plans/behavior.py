@@ -20,7 +20,7 @@ from clickscope.operators.ingest import (accepted_behavior, behavior_quarantine,
                                          behavior_records, parse_behavior)
 from clickscope.operators.ordering import DEFAULT_BLOCK, prior_max
 from clickscope.operators.ranking import leaderboard_text
-from clickscope.operators.windows import (counted_in_tumbling, sliding_counts,
+from clickscope.operators.windows import (counted_in_tumbling, partitions_for, sliding_counts,
                                           sliding_top_n, with_window_end)
 from clickscope.session import use_utc
 from clickscope.sources.tables import load_table
@@ -103,9 +103,9 @@ def hot_items_all_views(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
 def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
                            size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items within each category per sliding window, all views."""
-    views = page_views(behavior_log(spark, data_dir), ["item_id", "category_id", "ts"])
-    return sliding_top_n(views, ["category_id", "item_id"], "ts", size, slide, n,
-                         group_cols=["category_id"])
+    raw = behavior_log(spark, data_dir)
+    return sliding_top_n(page_views(raw, ["item_id", "category_id", "ts"]), ["category_id", "item_id"], "ts",
+                         size, slide, n, group_cols=["category_id"], partitions=partitions_for(raw))
 
 
 def item_leaderboards(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
