@@ -81,9 +81,9 @@ def even_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
               size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items per sliding window under the zero-disorder rule."""
-    views = ordered_page_views(behavior_log(spark, data_dir), ["item_id", "ts"])
-    return sliding_top_n(views, ["item_id"], "ts", size, slide, n,
-                         not_before=F.col("prior_max_ts"))
+    raw = behavior_log(spark, data_dir)
+    return sliding_top_n(ordered_page_views(raw, ["item_id", "ts"]), ["item_id"], "ts", size, slide, n,
+                         not_before=F.col("prior_max_ts"), partitions=partitions_for(raw))
 
 
 def item_window_counts(spark: SparkSession, data_dir: str, size: str = ITEM_WINDOW,
@@ -96,8 +96,9 @@ def item_window_counts(spark: SparkSession, data_dir: str, size: str = ITEM_WIND
 def hot_items_all_views(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
                         size: str = ITEM_WINDOW, slide: str = ITEM_SLIDE) -> DataFrame:
     """Top n items per sliding window recomputed over all stored views."""
-    views = page_views(behavior_log(spark, data_dir), ["item_id", "ts"])
-    return sliding_top_n(views, ["item_id"], "ts", size, slide, n)
+    raw = behavior_log(spark, data_dir)
+    return sliding_top_n(page_views(raw, ["item_id", "ts"]), ["item_id"], "ts", size, slide, n,
+                         partitions=partitions_for(raw))
 
 
 def hot_items_per_category(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
