@@ -89,8 +89,9 @@ def hot_items(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,
 def item_window_counts(spark: SparkSession, data_dir: str, size: str = ITEM_WINDOW,
                        slide: str = ITEM_SLIDE) -> DataFrame:
     """View counts of every item in every sliding window, late views included."""
-    views = page_views(behavior_log(spark, data_dir), ["item_id", "ts"])
-    return sliding_counts(views, ["item_id"], "ts", size, slide)
+    raw = behavior_log(spark, data_dir)
+    return sliding_counts(page_views(raw, ["item_id", "ts"]), ["item_id"], "ts", size, slide,
+                          partitions=partitions_for(raw))
 
 
 def hot_items_all_views(spark: SparkSession, data_dir: str, n: int = ITEM_TOP,

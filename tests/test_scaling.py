@@ -11,7 +11,8 @@ from clickscope.operators import windows
 from clickscope.plans import behavior
 
 
-@pytest.mark.parametrize("query", [behavior.hot_items_per_category, behavior.hot_items_all_views], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [behavior.hot_items_per_category, behavior.hot_items_all_views,
+                                   behavior.item_window_counts], ids=lambda q: q.__name__)
 def test_larger_tables_are_counted_in_more_tasks(spark, tmp_path, monkeypatch, capsys, query):
     # Made-up views: item i is seen i + 1 times within one hour.
     at = dt.datetime(2024, 3, 4, 10)
