@@ -1,4 +1,4 @@
-"""Large tables: window counting is dealt over more tasks."""
+"""Large tables: window counting is dealt over more tasks, and pruned recommendations equal the full search."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators import windows
-from clickscope.plans import behavior
+from clickscope.plans import behavior, recommend
 
 
 @pytest.mark.parametrize("query", [behavior.hot_items_per_category, behavior.hot_items_all_views,
@@ -26,3 +26,16 @@ def test_larger_tables_are_counted_in_more_tasks(spark, tmp_path, monkeypatch, c
     assert f", {-(-len(lines) // 20)}), REPARTITION_BY_NUM" in capsys.readouterr().out
     best = counts.where("item_id = 39").agg(F.count("*"), F.min("view_count"), F.max("view_count")).first()
     assert tuple(best) == (12, 40, 40)
+
+
+def test_pruned_recommendations_equal_the_full_search(spark):
+    pairs = spark.range(3000).selectExpr("int(id % 60) AS user", "int(pow(id * 7919 % 1000 / 1000, 3) * 200) AS item",
+                                         "1.0 + id % 3 AS strength").dropDuplicates(["user", "item"])
+    recommend.shared_root(spark)
+    model = recommend.fit_model(pairs, iterations=3, reg=0.1)
+    full = {r.user: [x.rating for x in r.recommendations] for r in model.recommendForAllUsers(5).collect()}
+    for longest in (5, 40, 1000):
+        found: dict = {}
+        for r in recommend.recommend(model, 5, longest).orderBy("user_id", "rank").collect():
+            found.setdefault(r.user_id, []).append(r.score)
+        assert found.keys() == full.keys() and all(found[u] == pytest.approx(full[u], abs=1e-5) for u in full)
