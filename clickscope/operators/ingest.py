@@ -1,8 +1,9 @@
 """Parsers that turn raw lines into typed rows plus a quarantine of bad lines.
 
 Each parser is a narrow projection of Spark expressions (regex extraction,
-``try_cast``, ``try_to_timestamp``), so it runs inside whole-stage codegen; the
-regex is evaluated once for every field that a query uses. ``parse_*`` adds the typed columns and an ``accepted``
+``try_cast``, ``try_to_timestamp``), so it runs inside whole-stage codegen.
+Delimited lines are split once for all fields; elsewhere the regex is evaluated
+once for every field that a query uses. ``parse_*`` adds the typed columns and an ``accepted``
 flag; ``*_records`` keeps accepted rows and ``*_quarantine`` the others with
 their raw text. Redelivered copies of a message are removed on the record id.
 """
@@ -87,8 +88,7 @@ def parse_delimited(raw: DataFrame, fields: tuple[FieldSpec, ...],
                     line_col: str = "line", sep: str = ",") -> DataFrame:
     """Type the leading fields of ``line_col`` by ``fields`` and add ``accepted``.
 
-    One anchored regex reads only the leading fields, so long trailing junk is
-    never scanned. Catalyst pushes a filter on ``accepted`` into the scan and
+    One split gives all fields and leaves long trailing junk in one piece. Catalyst pushes a filter on ``accepted`` into the scan and
     inlines it there, so acceptance is decided by a single strict regex for
     almost every line; only lines it rejects are checked field by field for
     long but in-range integers.
@@ -96,29 +96,27 @@ def parse_delimited(raw: DataFrame, fields: tuple[FieldSpec, ...],
     line = F.col(line_col)
     pattern = delimited_pattern(fields, sep)
     strict = delimited_pattern(fields, sep, strict=True)
+    pieces = F.split(line, re.escape(sep), len(fields) + 1)
     typed, checks = [], []
-    for i, spec in enumerate(fields, start=1):
-        text = F.regexp_extract(line, pattern, i)
+    for i, spec in enumerate(fields):
+        value = F.get(pieces, F.lit(i))
         if spec.is_integer:
             lo, hi = spec.bounds()
-            value = text.try_cast(spec.kind)
+            # The regex also ends a line before a Unicode line break, which a cast does not trim.
+            value = F.coalesce(value.try_cast(spec.kind), F.regexp_extract(line, pattern, i + 1).try_cast(spec.kind))
             checks.append(value.between(lo, hi))
-        typed.append((spec, text))
+        typed.append((spec, value))
     loose_ok = line.rlike(pattern)
     for check in checks:
         loose_ok = loose_ok & check
     accepted = F.coalesce(line.rlike(strict) | loose_ok, F.lit(False))
     cols = []
-    for spec, text in typed:
-        # Text fields of rejected lines are empty; they are never used.
-        if spec.kind == "raw":
-            value = text
-        elif spec.kind == "text":
-            value = strip_controls(text)
-        else:
-            lo, hi = spec.bounds()
-            cast = text.try_cast(spec.kind)
-            value = F.when(cast.between(lo, hi), cast)
+    for spec, value in typed:
+        # Fields of rejected lines may hold anything; they are never used.
+        if spec.kind == "text":
+            value = strip_controls(value)
+        elif spec.is_integer:
+            value = F.when(value.between(*spec.bounds()), value)
         cols.append(value.alias(spec.name))
     return raw.select("*", *cols, accepted.alias("accepted"))
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickscope.operators.ingest import (ACCESS_COLUMNS, BEHAVIOR_COLUMNS, parse_access,
                                          parse_behavior)
 from clickscope.operators.windows import with_window_end
-from clickscope.streaming.batches import read_table, write_batch
+from clickscope.streaming.batches import read_batch, read_table, write_batch
 from clickscope.streaming.known import KnownIds
 
 
@@ -44,23 +44,32 @@ def keyed_ingest_batch(parse: Callable[[DataFrame], DataFrame], key: str,
     """
     stored, rejected = KnownIds(f"{known}/stored", key), KnownIds(f"{known}/rejected", key)
 
+    only_raw = [c for c in raw_columns if c not in columns]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(batch).persist()
-        good = stored.unseen(parsed.where(F.col("accepted")), batch_id).persist()
-        bad = rejected.unseen(parsed.where(~F.col("accepted")), batch_id).persist()
+        # Accepted and malformed rows share one shuffle; only malformed ones carry their raw text.
+        new = parse(batch).select("accepted", *columns, *[F.when(~F.col("accepted"), F.col(c)).alias(c) for c in only_raw])
+        new = new.dropDuplicates([key, "accepted"])
+        for ids, accepted in ((stored, True), (rejected, False)):
+            seen = ids.before(batch, batch_id)
+            if seen is not None:
+                new = new.join(seen.withColumn("accepted", F.lit(accepted)), [key, "accepted"], "left_anti")
+        new = new.persist()
+        good, bad = new.where(F.col("accepted")), new.where(~F.col("accepted"))
+        files = batch.sparkSession.sparkContext.defaultParallelism  # for ids and malformed rows, which are small
         try:
             typed = good.select(*columns)
             write_batch(typed if transform is None else transform(typed), table, batch_id)
-            write_batch(bad.select(*raw_columns), quarantine, batch_id)
+            write_batch(bad.select(*raw_columns).coalesce(files), quarantine, batch_id)
             if counts is not None:
                 late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {late_after}")
-                write_batch(_tallied(parsed, "received").union(_tallied(good, "accepted", late))
+                write_batch(_tallied(batch, "received").union(_tallied(good, "accepted", late))
                             .union(_tallied(bad, "malformed")), counts, batch_id)
-            stored.add(good, batch_id)
-            rejected.add(bad, batch_id)
+            stored.add(good.coalesce(files), batch_id)
+            # Adding ids drops the kept rows, which were compared with them, so these come from the quarantine.
+            rejected.add(read_batch(batch.sparkSession, quarantine, batch_id, bad.select(*raw_columns).schema), batch_id)
         finally:
-            for rows in (bad, good, parsed):
-                rows.unpersist()
+            new.unpersist()
     return handle
 
 

@@ -26,20 +26,24 @@ class KnownIds:
     def _ranged(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.key, floor_div(F.col(self.key), self.width).alias("id_range"))
 
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One row per id that no batch before ``batch_id`` has added."""
-        rows = rows.dropDuplicates([self.key])
+    def before(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Ids that batches before ``batch_id`` added to the ranges of ``rows``; None if these hold nothing."""
         touched = [r[0] for r in self._ranged(rows).select("id_range").distinct().collect() if r[0] is not None]
         if not touched:
-            return rows
+            return None
         folders = f"{self.path}/id_range={{{','.join(map(str, touched))}}}"
         try:  # ranges that hold nothing yet have no folder
             known = rows.sparkSession.read.schema(f"{self.key} bigint, batch_id int").option("basePath", self.path).parquet(folders)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return rows
-        return rows.join(known.where(F.col("batch_id") < batch_id).select(self.key), self.key, "left_anti")
+            return None
+        return known.where(F.col("batch_id") < batch_id).select(self.key)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One row per id that no batch before ``batch_id`` has added."""
+        known, rows = self.before(rows, batch_id), rows.dropDuplicates([self.key])
+        return rows if known is None else rows.join(known, self.key, "left_anti")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the ids of a batch; repeating it changes nothing."""

@@ -155,6 +155,37 @@ def test_only_touched_id_ranges_are_read(spark, tmp_path):
     assert new([1, 12], 2) == [12]
 
 
+def test_ingest_parses_once_and_writes_few_id_files(spark, tmp_path):
+    from clickscope.operators.ingest import parse_behavior
+
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        parsed.add(1)
+        return value
+
+    count = F.udf(seen, "string").asNondeterministic()
+    handle = ingest.keyed_ingest_batch(lambda rows: parse_behavior(rows.withColumn("value", count("value"))), "msg_id",
+                                       ingest.BEHAVIOR_COLUMNS, ["msg_id", "value"], str(tmp_path / "typed"),
+                                       str(tmp_path / "bad"), str(tmp_path / "known"))
+    cores, partitions = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # as in a running stream
+    try:
+        for batch in range(2):  # made-up messages, every tenth malformed; the second batch repeats half of the first
+            ids = range(200 * batch, 200 * batch + 400)
+            write_file(spark, str(tmp_path / f"in{batch}"), [(i, 1, i, "pv" if i % 10 else "bad line", i if i % 10 else None) for i in ids])
+            handle(spark.read.schema(SCHEMAS["behavior_log"]).parquet(str(tmp_path / f"in{batch}")), batch)
+            assert parsed.value == 400 * (batch + 1)
+            assert len(list((tmp_path / "known" / "stored").glob(f"*/batch_id={batch}/*.parquet"))) <= cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    stored, bad = (read_table(spark, str(tmp_path / t)).collect() for t in ("typed", "bad"))
+    assert sorted(r.msg_id for r in stored) == [i for i in range(600) if i % 10]
+    assert sorted((r.msg_id, r.value) for r in bad) == [(i, "bad line") for i in range(0, 600, 10)]
+
+
 def test_last_login_failures_alert_once(spark, tmp_path):
     from clickscope.streaming import monitors
 
