@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.ingest import behavior_records
 from clickscope.plans.behavior import behavior_log
+from clickscope.session import scratch_path
 
 BEHAVIORS = ("pv", "fav", "cart", "buy")
 #: Days that features look back over.
@@ -44,6 +45,16 @@ def user_features(records: DataFrame, end: F.Column) -> DataFrame:
             .select("user_id", "features"))
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model saved and loaded again, which leaves out its training summary.
+
+    The summary holds the session, which cannot be sent to tasks once a job has observed a metric.
+    """
+    path = scratch_path(spark, "purchase-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def purchase_scores(records: DataFrame, cut: dt.datetime) -> DataFrame:
     """(user_id, score) for every user in (user_id, behavior, ts) before ``cut``.
 
@@ -65,6 +76,7 @@ def purchase_scores(records: DataFrame, cut: dt.datetime) -> DataFrame:
         model = LogisticRegression(regParam=1e-3, maxIter=50).fit(learned)
     finally:
         learned.unpersist()
+    model = _without_summary(records.sparkSession, model)
     return model.transform(scored).select("user_id", vector_to_array("probability")[1].alias("score"))
 
 

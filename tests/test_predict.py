@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from clickscope.plans import behavior, predict
+from clickscope.sinks.files import write_text_counted
 
 
 def area_under_curve(score: pd.Series, bought: pd.Series) -> float:
@@ -42,3 +43,11 @@ def test_later_records_and_missing_history(spark):
     assert first.keys() == again.keys() == set(range(30))
     assert all(abs(first[u] - again[u]) < 1e-6 for u in first)
     assert scores([(1, "pv", at(1))], at(2, 0)) == {1: 0.0} and scores([], at(2)) == {}
+
+
+def test_scores_after_a_counted_write(spark, scratch):
+    assert write_text_counted(spark.createDataFrame([("a",)], "value string"), f"{scratch}/lines", 1) == 1
+    rows = [(u, "buy" if u % 2 and d > 1 else "pv", dt.datetime(2024, 1, d, 12)) for u in range(10) for d in range(1, 4)]
+    scores = predict.purchase_scores(spark.createDataFrame(rows, "user_id bigint, behavior string, ts timestamp"),
+                                     dt.datetime(2024, 1, 4))
+    assert {r.user_id for r in scores.collect() if r.score > 0.5} == {1, 3, 5, 7, 9}
